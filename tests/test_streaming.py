@@ -49,7 +49,8 @@ def test_dedup_stream_equals_batch_distinct_and_survives_restart(spark, tmp_path
 
 
 def test_stream_bucket_statistics_equal_batch_on_closed_buckets(spark, tmp_path):
-    rows = readings(n_hours=200)
+    # rows arrive in time order across machines, as a live feed would deliver them
+    rows = sorted(readings(n_hours=200), key=lambda r: (r[0], r[1]))
     feed = str(tmp_path / "feed")
     land(spark, rows, TELEMETRY_SCHEMA, feed, 4)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")

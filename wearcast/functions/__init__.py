@@ -1,7 +1,7 @@
 """Column expressions used across the jobs; all are built-in Spark functions."""
 
 from wearcast.functions.columns import (
-    EPOCH,
+    epoch,
     bucket_end,
     days_between,
     epoch_micros,
@@ -14,7 +14,7 @@ from wearcast.functions.columns import (
 )
 
 __all__ = [
-    "EPOCH",
+    "epoch",
     "bucket_end",
     "days_between",
     "epoch_micros",

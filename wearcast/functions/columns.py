@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
-# 1970-01-01 00:00:00 as a zone-free timestamp.
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+EPOCH_TEXT = "1970-01-01 00:00:00"
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a zone-free timestamp."""
+    return F.lit(EPOCH_TEXT).cast("timestamp_ntz")
 
 
 def _col(c: str | Column) -> Column:
@@ -24,7 +28,7 @@ def _col(c: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp_ntz."""
-    return F.timestamp_diff("MICROSECOND", EPOCH, _col(ts))
+    return F.timestamp_diff("MICROSECOND", epoch(), _col(ts))
 
 
 def hour_index(ts: str | Column) -> Column:
@@ -34,7 +38,7 @@ def hour_index(ts: str | Column) -> Column:
 
 def hours_to_time(hours: Column) -> Column:
     """Inverse of :func:`hour_index` for whole hours."""
-    return F.timestamp_add("HOUR", hours, EPOCH)
+    return F.timestamp_add("HOUR", hours, epoch())
 
 
 def floor_to_hour(ts: str | Column) -> Column:

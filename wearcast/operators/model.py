@@ -39,7 +39,7 @@ def label_encoding(df: DataFrame, classes: list[str], spec: FleetSpec = DEFAULT_
     """Adds ``label_index`` (position in the sorted classes, NULL if unseen) and ``decoded``."""
     idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col(spec.label))
     index = F.when(idx > 0, (idx - 1).cast("int"))
-    decoded = F.element_at(F.array(*[F.lit(c) for c in classes]), index + 1)
+    decoded = F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(c) for c in classes]), index + 1))
     return df.withColumn("label_index", index).withColumn("decoded", decoded)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wearcast.operators import events, labels, profiling, splits, timeseries
 from wearcast.plans import features
+from wearcast.session import materialize
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
@@ -141,7 +142,8 @@ def split_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expanding backtest folds with train, validate and test roles."""
-    lab = labeled_features(spark, data_dir).select(SPEC.key, SPEC.time, SPEC.label)
+    # The fold bounds take several passes over the rows; compute them once.
+    lab = materialize(labeled_features(spark, data_dir).select(SPEC.key, SPEC.time, SPEC.label))
     return splits.time_folds(lab)
 
 

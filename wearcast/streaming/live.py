@@ -61,7 +61,8 @@ def bucket_statistics(
         *[F.avg(s).alias(s) for s in spec.signals]
     )
     b = f"{spec.bucket_hours} hours"
-    buckets = hourly.groupBy(spec.key, F.window(F.col("_h.start"), b).alias("_b")).agg(
+    # Windowing the hourly window column keeps the watermark on the second aggregate.
+    buckets = hourly.groupBy(spec.key, F.window(F.col("_h"), b).alias("_b")).agg(
         F.count(F.lit(1)).alias("n_hours"),
         *[F.avg(s).alias(f"{s}_mean") for s in spec.signals],
         *[F.stddev_samp(s).alias(f"{s}_sd") for s in spec.signals],
