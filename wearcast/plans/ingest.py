@@ -129,12 +129,9 @@ def telemetry_quality(telemetry: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> D
     """
     day = F.to_date(spec.time)
     cleaned = telemetry.select(spec.key, spec.time, *[nan_to_null(s).alias(s) for s in spec.signals])
-    # One exchange on the machine key serves both aggregates below.
-    per_row = (
-        cleaned.repartition(spec.key)
-        .groupBy(spec.key, spec.time, *spec.signals)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-    )
+    # Grouping by the whole row spreads a machine that sends most readings over
+    # many tasks; the per-key and per-day aggregates after it combine map-side.
+    per_row = cleaned.groupBy(spec.key, spec.time, *spec.signals).agg(F.count(F.lit(1)).alias("_copies"))
     per_key = per_row.groupBy(spec.key, spec.time).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_n"))
     conflicts = per_key.groupBy(spec.key, day.alias("date")).agg(
         F.count_if(F.col("_versions") > 1).cast("long").alias("conflicting_keys"),
