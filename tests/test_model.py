@@ -96,3 +96,21 @@ def test_label_encoding_round_trip(spark):
     df = spark.createDataFrame([("comp2",), ("none",), ("comp9",)], "failure string")
     got = {r["failure"]: (r["label_index"], r["decoded"]) for r in M.label_encoding(df, ["comp1", "comp2", "none"]).collect()}
     assert got == {"comp2": (1, "comp2"), "none": (2, "none"), "comp9": (None, None)}
+
+
+def test_score_raw_csv_files_twice_without_duplicates(spark, fitted, data_root, tmp_path):
+    from wearcast.plans import features, scoring
+    from wearcast.sources.raw import load_tables
+
+    src = load_tables(spark, f"{data_root}/sf0.001", ("telemetry", "errors", "maint", "machines"))
+    csv_dir = tmp_path / "raw"
+    for name, df in src.items():
+        df.write.options(header="true", timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS").csv(str(csv_dir / f"{name}.csv"))
+    out = str(tmp_path / "scored")
+    first = scoring.score_raw_files(spark, str(csv_dir), fitted, out, fmt="csv").collect()
+    again = scoring.score_raw_files(spark, str(csv_dir), fitted, out, fmt="csv")
+    assert again.count() == len(first)
+    keys = {(r["machineID"], r["datetime"]) for r in again.collect()}
+    want = features.assembled_features(src["telemetry"], src["errors"], src["maint"], src["machines"])
+    assert keys == {(r["machineID"], r["datetime"]) for r in want.select("machineID", "datetime").collect()}
+    assert all(r["date"] == r["datetime"].date() for r in first)
