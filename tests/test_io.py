@@ -56,9 +56,19 @@ def test_quarantine_and_counts_partition_the_input(spark, data_root):
     assert {r["reason"] for r in q.collect()} <= {"null_code", "unknown_code"}
 
 
-def test_quality_report_counts_repeats(spark):
+def test_quality_report_counts(spark):
     t = dt.datetime(2023, 1, 1, 5)
-    rows = [(t, 1, 1.0, 2.0, 3.0, 4.0)] * 3 + [(t, 1, 1.5, 2.0, 3.0, 4.0), (t + dt.timedelta(minutes=7), 1, float("nan"), None, 0.0, 9999.0)]
-    r = ingest.telemetry_quality(spark.createDataFrame(rows, raw.TELEMETRY_SCHEMA)).collect()[0]
-    assert (r["rows"], r["repeated_rows"], r["conflicting_keys"], r["off_hour_rows"]) == (5, 2, 1, 1)
-    assert (r["null_values"], r["nan_values"], r["glitch_values"], r["hours"]) == (1, 1, 2, 1)
+    rows = [(t, 1, 1.0, 2.0, 3.0, 4.0)] * 3 + [
+        (t, 1, 1.5, 2.0, 3.0, 4.0),
+        (t + dt.timedelta(minutes=7), 1, float("nan"), None, 0.0, 9999.0),
+        (t + dt.timedelta(hours=3), 1, 1.0, 1.0, 1.0, 1.0),
+        (t + dt.timedelta(days=1, hours=-4), 1, 1.0, 1.0, 1.0, 1.0),
+    ]
+    got = {r["day"]: r for r in ingest.telemetry_quality(spark.createDataFrame(rows, raw.TELEMETRY_SCHEMA)).collect()}
+    r = got[dt.date(2023, 1, 1)]
+    assert (r["n_rows"], r["n_distinct"], r["n_conflicting"], r["n_off_hour"], r["n_incomplete"]) == (6, 4, 1, 1, 1)
+    # the machine reads from 05:00 on day one to 01:00 on day two: hours 05..23 of
+    # day one lie in that span and 17 of them hold no reading
+    assert (r["n_grid_hours"], r["missing_hours"]) == (2, 17)
+    r2 = got[dt.date(2023, 1, 2)]
+    assert (r2["n_rows"], r2["n_grid_hours"], r2["missing_hours"]) == (1, 1, 1)

@@ -20,6 +20,8 @@ def readings(n_hours=60, machines=(1, 2)):
         for h in range(n_hours):
             t = T0 + dt.timedelta(hours=h)
             rows.append((t, m, float(h + m), float(2 * h), float(h % 5), float(m)))
+            if h == 3:
+                rows.append((t, m, float("nan"), None, 1.0, 1.0))
             if h % 7 == 0:
                 rows.append((t, m, float(h + m), float(2 * h), float(h % 5), float(m)))  # re-sent copy
     return rows
@@ -39,37 +41,74 @@ def test_dedup_stream_equals_batch_distinct_and_survives_restart(spark, tmp_path
     land(spark, rows[: len(rows) // 2], TELEMETRY_SCHEMA, feed, 2)
     q = live.dedup_readings(live.read_feed(spark, feed, "telemetry", 1)).drop(live.EVENT_TIME)
     live.run_to_parquet(q, out, ck)
+    # a re-sent copy with NaN must match its earlier copy
+    rows = rows + [rows[0]]
     land(spark, rows[len(rows) // 2:], TELEMETRY_SCHEMA, feed, 2)
     q = live.dedup_readings(live.read_feed(spark, feed, "telemetry", 1)).drop(live.EVENT_TIME)
     live.run_to_parquet(q, out, ck)  # a restart resumes after the committed batches
     got = spark.read.parquet(out)
-    want = timeseries.distinct_readings(spark.createDataFrame(rows, TELEMETRY_SCHEMA))
+    want = spark.createDataFrame(rows, TELEMETRY_SCHEMA).dropDuplicates()
+    assert got.columns == ["datetime", "machineID", "volt", "rotate", "pressure", "vibration"]
     assert got.count() == want.count() == len(set(rows))
     assert got.exceptAll(want.select(*got.columns)).count() == 0
 
 
-def test_stream_bucket_statistics_equal_batch_on_closed_buckets(spark, tmp_path):
+def rounded(df, cols):
+    return sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in df.select(*cols).collect())
+
+
+def test_stream_bucket_statistics_equal_batch_across_a_restart(spark, tmp_path):
+    from wearcast.streaming import features as closed
+
     # rows arrive in time order across machines, as a live feed would deliver them
     rows = sorted(readings(n_hours=200), key=lambda r: (r[0], r[1]))
     feed = str(tmp_path / "feed")
-    land(spark, rows, TELEMETRY_SCHEMA, feed, 4)
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    live.run_to_parquet(live.bucket_statistics(live.read_feed(spark, feed, "telemetry", 1), "6 hours"), out, ck)
-    got = spark.read.parquet(out)
+    store, out, ck = str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "ck")
+    half = len(rows) // 2
+    land(spark, rows[:half], TELEMETRY_SCHEMA, feed, 3)
+    first = closed.stream_bucket_statistics(spark, live.read_feed(spark, feed, "telemetry", 1), store, out, ck, dt.timedelta(hours=6))
+    n_first = first.count()
+    land(spark, rows[half:], TELEMETRY_SCHEMA, feed, 3)
+    got = closed.stream_bucket_statistics(spark, live.read_feed(spark, feed, "telemetry", 1), store, out, ck, dt.timedelta(hours=6), drain=True)
     batch = timeseries.bucket_statistics(timeseries.hourly_grid(spark.createDataFrame(rows, TELEMETRY_SCHEMA)))
-    assert got.count() > 0
-    closed = batch.join(got.select("machineID", "datetime"), ["machineID", "datetime"])
-    assert closed.count() == got.count()
-    a = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in got.select(*batch.columns).collect())
-    b = sorted(tuple(round(x, 6) if isinstance(x, float) else x for x in r) for r in closed.select(*batch.columns).collect())
-    assert a == b
+    assert 0 < n_first < got.count()
+    assert got.count() == got.select("machineID", "datetime").distinct().count()
+    assert rounded(got, batch.columns) == rounded(batch, batch.columns)
 
 
 def test_stream_error_counts_per_hour(spark, tmp_path):
+    from wearcast.operators import events as ev
+    from wearcast.streaming import features as closed
+
     rows = [(T0 + dt.timedelta(minutes=20 * i), 1, ["error1", "error2", "ERROR1", None][i % 4]) for i in range(60)]
-    feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
+    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
     land(spark, rows, ERRORS_SCHEMA, feed, 3)
-    live.run_to_parquet(live.error_counts(live.read_feed(spark, feed, "errors", 1), "2 hours"), out, ck)
-    got = {r["datetime"]: (r["error1count"], r["error2count"]) for r in spark.read.parquet(out).collect()}
-    assert got[T0] == (1, 1)
-    assert all(v[0] + v[1] <= 3 for v in got.values())
+    got = closed.stream_error_counts(spark, live.read_feed(spark, feed, "errors", 1), store, out, ck, dt.timedelta(hours=2), drain=True)
+    byhour = {r["hour"]: (r["error1count"], r["error2count"]) for r in got.collect()}
+    assert byhour[T0] == (1, 1) and len(byhour) == 20
+    total = ev.error_counts_per_hour(spark.createDataFrame(rows, ERRORS_SCHEMA)).agg(F.sum("error1count"), F.sum("error2count")).collect()[0]
+    assert (sum(v[0] for v in byhour.values()), sum(v[1] for v in byhour.values())) == (total[0], total[1])
+
+
+def test_live_features_equal_batch_features(spark, data_root, tmp_path):
+    from wearcast.plans.features import assembled_features
+    from wearcast.sources.raw import load_tables
+    from wearcast.streaming import features as live_features
+
+    t = load_tables(spark, os.path.join(data_root, "sf0.001"))
+    feeds = {}
+    for name in ("telemetry", "errors"):
+        df = t[name].withColumn("_m", F.date_format("datetime", "yyyy-MM"))
+        path = str(tmp_path / name)
+        for (m,) in sorted(df.select("_m").distinct().collect()):
+            df.filter(F.col("_m") == m).drop("_m").coalesce(1).write.mode("append").parquet(path)
+        feeds[name] = path
+    events = live_features.event_feed(spark, feeds["telemetry"], feeds["errors"])
+    got = live_features.stream_features(
+        spark, events, t["maint"], t["machines"], str(tmp_path / "store"), str(tmp_path / "rows"), str(tmp_path / "ck"),
+        drain=True,
+    )
+    want = assembled_features(t["telemetry"], t["errors"], t["maint"], t["machines"])
+    got = got.select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

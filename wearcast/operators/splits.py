@@ -121,7 +121,8 @@ def time_folds(
     Fit rows have time < last_train; of those, rows at or after the interpolated
     (1 - validation_fraction) quantile of fit times validate and the rest train.
     Test rows have time > first_test and run to the end of the data, so test sets
-    of successive folds overlap. ``role`` is train, validate or test.
+    of successive folds overlap. ``role`` is train, validate or test; folds are
+    numbered from 1.
     """
     parts = []
     t = F.col(time_col)
@@ -136,7 +137,7 @@ def time_folds(
             else F.lit("train")
         )
         fold = df.select(
-            F.lit(i).cast("int").alias("fold"),
+            F.lit(i + 1).cast("int").alias("fold"),
             "*",
             F.when(t < F.lit(lt).cast("timestamp_ntz"), fit_role)
             .when(t > F.lit(ft).cast("timestamp_ntz"), "test")

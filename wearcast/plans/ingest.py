@@ -120,45 +120,59 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def telemetry_quality(telemetry: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Per machine and day, counts of raw reading problems the feature plan absorbs.
+    """Per machine and calendar day, counts of raw reading problems the feature plan absorbs.
 
-    rows; repeated_rows (identical copies beyond the first); conflicting_keys
-    (machine-times holding two different readings); off_hour_rows; null_values and
-    nan_values (signal cells); glitch_values (signal cells equal to 0, -1 or 9999);
-    hours (distinct reading hours).
+    n_rows (rows), n_distinct (distinct rows, NaN as NULL), n_conflicting (keys of
+    the day carried by more than one distinct row), n_off_hour and n_incomplete
+    (distinct rows off the hour, or with a NULL signal), n_grid_hours (hours with a
+    reading) and missing_hours (hours of the day between the machine's first and
+    last reading hour over all data that hold no reading).
+
+    Raw rows are only grouped by the whole row or aggregated map-side, so a machine
+    that sends most readings is spread over many tasks; the day-level tables that
+    follow have one row per machine and day.
     """
-    day = F.to_date(spec.time)
+    day = F.to_date(spec.time).alias("day")
     cleaned = telemetry.select(spec.key, spec.time, *[nan_to_null(s).alias(s) for s in spec.signals])
-    # Grouping by the whole row spreads a machine that sends most readings over
-    # many tasks; the per-key and per-day aggregates after it combine map-side.
-    per_row = cleaned.groupBy(spec.key, spec.time, *spec.signals).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = per_row.groupBy(spec.key, spec.time).agg(F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_n"))
-    conflicts = per_key.groupBy(spec.key, day.alias("date")).agg(
-        F.count_if(F.col("_versions") > 1).cast("long").alias("conflicting_keys"),
-        F.sum(F.col("_n") - F.col("_versions")).alias("_dup_key_rows"),
+    rows = telemetry.groupBy(spec.key, day).agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+    distinct = cleaned.dropDuplicates()
+    incomplete = F.lit(False)
+    for sig in spec.signals:
+        incomplete = incomplete | F.col(sig).isNull()
+    per_day = distinct.groupBy(spec.key, day).agg(
+        F.count(F.lit(1)).cast("long").alias("n_distinct"),
+        F.count_if(F.col(spec.time) != floor_to_hour(spec.time)).cast("long").alias("n_off_hour"),
+        F.count_if(incomplete).cast("long").alias("n_incomplete"),
+        F.count_distinct(hour_index(spec.time)).cast("long").alias("n_grid_hours"),
     )
-    repeats = per_row.groupBy(spec.key, day.alias("date")).agg(
-        F.sum(F.col("_copies") - 1).cast("long").alias("repeated_rows")
+    conflicts = (
+        distinct.groupBy(spec.key, spec.time)
+        .agg(F.count(F.lit(1)).alias("_versions"))
+        .groupBy(spec.key, day)
+        .agg(F.count_if(F.col("_versions") > 1).cast("long").alias("n_conflicting"))
     )
-    glitch = F.lit(0)
-    nulls = F.lit(0)
-    nans = F.lit(0)
-    for s in spec.signals:
-        c = F.col(s)
-        glitch = glitch + F.when(c.isin(0.0, -1.0, 9999.0), 1).otherwise(0)
-        nulls = nulls + F.when(c.isNull(), 1).otherwise(0)
-        nans = nans + F.when(F.isnan(c), 1).otherwise(0)
-    base = telemetry.groupBy(spec.key, day.alias("date")).agg(
-        F.count(F.lit(1)).cast("long").alias("rows"),
-        F.count_if(F.col(spec.time) != floor_to_hour(spec.time)).cast("long").alias("off_hour_rows"),
-        F.sum(nulls).cast("long").alias("null_values"),
-        F.sum(nans).cast("long").alias("nan_values"),
-        F.sum(glitch).cast("long").alias("glitch_values"),
-        F.count_distinct(hour_index(spec.time)).cast("long").alias("hours"),
+    span = distinct.groupBy(spec.key).agg(
+        F.min(hour_index(spec.time)).alias("_first"), F.max(hour_index(spec.time)).alias("_last")
     )
-    return base.join(repeats, [spec.key, "date"], "left").join(conflicts, [spec.key, "date"], "left").select(
-        spec.key, "date", "rows", "repeated_rows", "conflicting_keys", "off_hour_rows",
-        "null_values", "nan_values", "glitch_values", "hours",
+    day_start = F.unix_date(F.col("day")).cast("long") * 24
+    lo = F.greatest(F.col("_first"), day_start)
+    hi = F.least(F.col("_last"), day_start + 23)
+    covered = F.greatest(hi - lo + 1, F.lit(0))
+    return (
+        rows.join(per_day, [spec.key, "day"], "left")
+        .join(conflicts, [spec.key, "day"], "left")
+        .join(span, spec.key, "left")
+        .select(
+            spec.key,
+            "day",
+            "n_rows",
+            "n_distinct",
+            F.coalesce("n_conflicting", F.lit(0)).cast("long").alias("n_conflicting"),
+            "n_off_hour",
+            "n_incomplete",
+            "n_grid_hours",
+            (covered - F.col("n_grid_hours")).cast("long").alias("missing_hours"),
+        )
     )
 
 

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import dataclasses
 import hashlib
+import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -84,9 +85,9 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features and target of the train split, identifiers set aside."""
+    """Features and target of the train split; keys kept beside, nothing dropped or imputed."""
     train = split_features(spark, data_dir).filter(F.col("split") == "train")
-    return train.select(*SPEC.feature_names, SPEC.label)
+    return train.select(SPEC.key, SPEC.time, F.col(SPEC.label).alias("target"), *SPEC.feature_names)
 
 
 def train_boosted_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,7 +160,7 @@ def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     folds = _fold_tables(spark, data_dir)
     preds, imps = [], []
     for i in range(len(splits.DEFAULT_FOLD_THRESHOLDS)):
-        f = folds.filter(F.col("fold") == i)
+        f = folds.filter(F.col("fold") == i + 1)
         train = f.filter(F.col("role") == "train")
         if train.limit(1).count() == 0:
             continue
@@ -168,11 +169,11 @@ def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
         model.save(path)
         preds.append(
             model.transform(f.filter(F.col("role") == "test")).select(
-                F.lit(i).cast("int").alias("fold"), SPEC.key, SPEC.time,
+                F.col("fold"), SPEC.key, SPEC.time,
                 F.col(SPEC.label).alias("true_failure"), "predicted_failure", *PROBA,
             )
         )
-        imps.append(M.feature_importances(model, path).withColumn("fold", F.lit(i)))
+        imps.append(M.feature_importances(model, path).withColumn("fold", F.lit(i + 1)))
     out_p, out_i = preds[0], imps[0]
     for p, q in zip(preds[1:], imps[1:]):
         out_p, out_i = out_p.unionByName(p), out_i.unionByName(q)
@@ -201,25 +202,38 @@ def mean_importance_over_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 features with the highest mean gain across folds."""
-    return mean_importance_over_folds(spark, data_dir).limit(25)
+    """The 25 features with the highest mean gain across folds, rank 1 first."""
+    top = mean_importance_over_folds(spark, data_dir).limit(25)
+    # 25 rows at most: numbering them in one ordered partition is bounded.
+    rank = F.row_number().over(Window.orderBy(F.desc("gain_mean"), F.asc("feature")))
+    return top.select(rank.cast("int").alias("rank"), "feature", "gain_mean")
 
 
 def train_failure_classifier(spark: SparkSession, data_dir: str, context: dict | None = None) -> DataFrame:
-    """The training job: fit on train, score validate and test, save model and report.
+    """The training job: fit on the written train split, score validate and test,
+    save the model with its feature order and write the JSON report.
 
-    Returns the report: one row per evaluated split with row counts and the
-    multiclass metrics of the training report.
+    Returns one row per evaluated split with its size and the multiclass metrics
+    over the train labels.
     """
     model, path = trained_model(spark, data_dir)
     sp = split_features(spark, data_dir)
     scored = model.transform(sp.filter(F.col("split") != "train"))
-    labels = model.classes
     counts = metrics.confusion_counts(scored, ["split"], SPEC.label, "predicted_failure")
-    report = metrics.report(counts, ["split"], labels, context)
-    metrics_dir = f"{path}/report"
-    report.write.mode("overwrite").json(metrics_dir)
-    return report
+    summary = metrics.multiclass_summary(counts, ["split"], model.classes)
+    report = metrics.report(counts, ["split"], model.classes, context)
+    sizes = {r["split"]: r["count"] for r in sp.groupBy("split").count().collect()}
+    nested = {r["split"]: {k: v for k, v in r.asDict(recursive=True).items() if k not in ("split", "context")} for r in report.collect()}
+    document = {
+        "dataset": {f"{s}_rows": int(sizes.get(s, 0)) for s in ("train", "validate", "test")},
+        "validation": nested.get("validate"),
+        "test": nested.get("test"),
+        "context": {k: (context or {}).get(k) for k in ("company_name", "project_name", "environment")},
+    }
+    spark.createDataFrame([(json.dumps(document),)], "value string").coalesce(1).write.mode("overwrite").text(
+        f"{path}/report"
+    )
+    return summary.select("split", "rows", "accuracy", "macro_precision", "macro_recall", "macro_f1")
 
 
 def _digest(data_dir: str) -> str:

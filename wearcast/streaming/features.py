@@ -1,30 +1,39 @@
-"""Live 27-feature rows: buckets are emitted once they can no longer change.
-
-Readings and errors arrive on two file feeds, unioned into one stream. Each
-micro-batch appends its rows to a raw store (``raw/batch=<id>``, overwritten on
-replay, so a replayed batch never doubles rows), moves the watermark to the newest
-reading time minus the allowed lateness, and emits every bucket whose label lies
-between the previous and the new watermark. Those rows are built with the batch
-feature plan over the stored rows of the last two days before the window, so a
-bucket's frames, counts and ages equal the batch result; replacements and the
-machine table are joined as tables. The emitted watermark of each batch is
-recorded under ``emitted/batch=<id>`` after its output is written.
+"""Live tables built from closed event-time windows.
+
+Each micro-batch of a feed is appended to a raw store (``raw/batch=<id>``,
+overwritten if the batch is replayed, so rows are never doubled). The watermark is
+the newest event time seen minus the allowed lateness. Every result row has a
+close time (a bucket's end, an hour's end); rows whose close time passed the
+watermark since the last committed batch are built with the batch plan over the
+stored rows of a look-back period and appended under ``batch=<id>``; the
+watermark reached is then recorded under ``emitted/batch=<id>``. A row is
+therefore emitted once and never revised, and batch boundaries or restarts do not
+change the result. Readings later than the lateness may miss an emitted window.
+
+For a bounded feed, ``drain`` closes every remaining window once the feed is
+exhausted, so the final table equals the batch result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from wearcast.functions.columns import floor_to_hour
+from wearcast.operators import timeseries
 from wearcast.plans.features import assembled_features
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 from wearcast.streaming.live import read_feed
 
-FRAME_LOOKBACK = dt.timedelta(hours=48)
+CLOSE = "_close"
+DEFAULT_LATENESS = dt.timedelta(days=5)
+# Bucket features read 27 hours of readings before their label; two days covers it.
+FEATURE_LOOKBACK = dt.timedelta(hours=48)
 
 EVENT_SCHEMA = T.StructType(
     [
@@ -40,63 +49,86 @@ EVENT_SCHEMA = T.StructType(
 )
 
 
-def event_feed(spark: SparkSession, readings: str, errors: str, max_files: int | None = 1) -> DataFrame:
-    """Readings and errors as one stream of events."""
-    r = read_feed(spark, readings, "telemetry", max_files).select(
-        "datetime", "machineID", "volt", "rotate", "pressure", "vibration",
-        F.lit(None).cast("string").alias("errorID"), F.lit(True).alias("is_reading"),
-    )
-    e = read_feed(spark, errors, "errors", max_files).select(
-        "datetime", "machineID",
-        *[F.lit(None).cast("double").alias(s) for s in ("volt", "rotate", "pressure", "vibration")],
-        "errorID", F.lit(False).alias("is_reading"),
-    )
-    return r.unionByName(e)
+def event_feed(
+    spark: SparkSession, readings: str | None, errors: str | None, max_files: int | None = 1
+) -> DataFrame:
+    """Readings and errors as one stream of events (either feed may be absent)."""
+    parts = []
+    if readings:
+        parts.append(
+            read_feed(spark, readings, "telemetry", max_files).select(
+                "datetime", "machineID", "volt", "rotate", "pressure", "vibration",
+                F.lit(None).cast("string").alias("errorID"), F.lit(True).alias("is_reading"),
+            )
+        )
+    if errors:
+        parts.append(
+            read_feed(spark, errors, "errors", max_files).select(
+                "datetime", "machineID",
+                *[F.lit(None).cast("double").alias(s) for s in ("volt", "rotate", "pressure", "vibration")],
+                "errorID", F.lit(False).alias("is_reading"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def _emitted(spark: SparkSession, store: str):
     try:
-        rows = spark.read.parquet(f"{store}/emitted").agg(F.max("watermark")).collect()
-        return rows[0][0]
+        return spark.read.parquet(f"{store}/emitted").agg(F.max("watermark")).collect()[0][0]
     except AnalysisException:
         return None
 
 
-def stream_features(
+def emit_closed_windows(
     spark: SparkSession,
     events: DataFrame,
-    maint: DataFrame,
-    machines: DataFrame,
+    build: Callable[[DataFrame], DataFrame],
     store: str,
     output: str,
     checkpoint: str,
-    lateness: dt.timedelta = dt.timedelta(days=5),
-    spec: FleetSpec = DEFAULT_SPEC,
+    lateness: dt.timedelta = DEFAULT_LATENESS,
+    look_back: dt.timedelta = FEATURE_LOOKBACK,
+    drain: bool = False,
+    time_col: str = "datetime",
+    clock: str | None = None,
 ) -> DataFrame:
-    """Runs the live feature job over everything available now; returns all emitted rows."""
+    """Runs the closed-window job over everything available now; returns all emitted rows.
+
+    ``build`` turns stored event rows into result rows carrying a ``_close`` column.
+    ``clock`` (a SQL condition) picks the rows whose times drive the watermark;
+    by default every row does.
+    """
+
+    def emit(raw: DataFrame, before, mark, tag: str) -> None:
+        lo = (before or dt.datetime(1900, 1, 1)) - look_back
+        near = raw.filter(F.col(time_col) >= F.lit(lo))
+        window = F.lit(True)
+        if mark is not None:
+            near = near.filter(F.col(time_col) < F.lit(mark))
+            window = F.col(CLOSE) <= F.lit(mark)
+        if before is not None:
+            window = window & (F.col(CLOSE) > F.lit(before))
+        build(near).filter(window).drop(CLOSE).write.mode("overwrite").parquet(f"{output}/batch={tag}")
+        done = mark or dt.datetime(9999, 12, 31)
+        spark.createDataFrame([(done,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(
+            f"{store}/emitted/batch={tag}"
+        )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{store}/raw/batch={batch_id}")
-        raw = spark.read.schema(EVENT_SCHEMA).parquet(f"{store}/raw")
-        newest = raw.filter("is_reading").agg(F.max(spec.time)).collect()[0][0]
+        raw = spark.read.schema(events.schema).parquet(f"{store}/raw")
+        timed = raw.filter(clock) if clock else raw
+        newest = timed.agg(F.max(time_col)).collect()[0][0]
         if newest is None:
             return
         mark = newest - lateness
         before = _emitted(spark, store)
         if before is not None and mark <= before:
             return
-        lo = (before or dt.datetime(1900, 1, 1)) - FRAME_LOOKBACK
-        near = raw.filter((F.col(spec.time) >= F.lit(lo)) & (F.col(spec.time) < F.lit(mark)))
-        tel = near.filter("is_reading").select(spec.key, spec.time, *spec.signals)
-        err = near.filter("not is_reading").select(spec.time, spec.key, "errorID")
-        feats = assembled_features(tel, err, maint, machines, spec)
-        window = F.col(spec.time) <= F.lit(mark)
-        if before is not None:
-            window = window & (F.col(spec.time) > F.lit(before))
-        feats.filter(window).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        spark.createDataFrame([(mark,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(
-            f"{store}/emitted/batch={batch_id}"
-        )
+        emit(raw, before, mark, str(batch_id))
 
     q = (
         events.writeStream.foreachBatch(each_batch)
@@ -105,16 +137,85 @@ def stream_features(
         .start()
     )
     q.awaitTermination()
-    try:
-        return spark.read.parquet(output).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], assembled_features_schema(spark, maint, machines, spec))
+    if drain:
+        try:
+            raw = spark.read.schema(events.schema).parquet(f"{store}/raw")
+            emit(raw, _emitted(spark, store), None, "drain")
+        except AnalysisException:
+            pass
+    return spark.read.parquet(output).drop("batch")
+
+
+def bucket_statistics_builder(spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
+    def build(raw: DataFrame) -> DataFrame:
+        tel = raw.select(spec.key, spec.time, *spec.signals)
+        out = timeseries.bucket_statistics(timeseries.hourly_grid(tel, spec), spec)
+        return out.withColumn(CLOSE, F.col(spec.time))
+
+    return build
+
+
+def hourly_error_counts_builder(spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
+    def build(raw: DataFrame) -> DataFrame:
+        errs = raw.filter(F.col("errorID").isin(list(spec.error_codes)))
+        hour = floor_to_hour(spec.time)
+        counts = errs.groupBy(spec.key, hour.alias("hour")).agg(
+            *[F.count_if(F.col("errorID") == F.lit(c)).cast("long").alias(f"{c}count") for c in spec.error_codes]
+        )
+        return counts.withColumn(CLOSE, F.timestamp_add("HOUR", F.lit(1), F.col("hour")))
+
+    return build
+
+
+def features_builder(maint: DataFrame, machines: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
+    def build(raw: DataFrame) -> DataFrame:
+        tel = raw.filter("is_reading").select(spec.key, spec.time, *spec.signals)
+        err = raw.filter("not is_reading").select(spec.time, spec.key, "errorID")
+        return assembled_features(tel, err, maint, machines, spec).withColumn(CLOSE, F.col(spec.time))
+
+    return build
 
 
-def assembled_features_schema(spark: SparkSession, maint: DataFrame, machines: DataFrame, spec: FleetSpec) -> T.StructType:
-    empty_t = spark.createDataFrame([], EVENT_SCHEMA)
-    return assembled_features(
-        empty_t.select(spec.key, spec.time, *spec.signals),
-        empty_t.select(spec.time, spec.key, "errorID"),
-        maint, machines, spec,
-    ).schema
+def stream_features(
+    spark: SparkSession,
+    events: DataFrame,
+    maint: DataFrame,
+    machines: DataFrame,
+    store: str,
+    output: str,
+    checkpoint: str,
+    lateness: dt.timedelta = DEFAULT_LATENESS,
+    drain: bool = False,
+    spec: FleetSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Live 27-feature rows from readings and errors, appended when their bucket closes.
+
+    The watermark follows the readings: errors are sparse, and a bucket closes when
+    the readings have moved the allowed lateness past it.
+    """
+    return emit_closed_windows(
+        spark, events, features_builder(maint, machines, spec), store, output, checkpoint,
+        lateness, FEATURE_LOOKBACK, drain, spec.time, clock="is_reading",
+    )
+
+
+def stream_bucket_statistics(
+    spark: SparkSession, readings: DataFrame, store: str, output: str, checkpoint: str,
+    lateness: dt.timedelta = DEFAULT_LATENESS, drain: bool = False, spec: FleetSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """3-hour bucket means and deviations of hourly values, appended when the bucket closes."""
+    return emit_closed_windows(
+        spark, readings, bucket_statistics_builder(spec), store, output, checkpoint,
+        lateness, dt.timedelta(hours=spec.bucket_hours), drain, spec.time,
+    )
+
+
+def stream_error_counts(
+    spark: SparkSession, errors: DataFrame, store: str, output: str, checkpoint: str,
+    lateness: dt.timedelta = DEFAULT_LATENESS, drain: bool = False, spec: FleetSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Counts of each known error type per machine and hour, final once the hour closes."""
+    return emit_closed_windows(
+        spark, errors, hourly_error_counts_builder(spec), store, output, checkpoint,
+        lateness, dt.timedelta(hours=1), drain, spec.time,
+    )

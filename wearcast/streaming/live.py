@@ -1,4 +1,4 @@
-"""Live jobs over feeds of readings, errors and scoring requests.
+"""Live jobs over feeds of readings and scoring requests: de-duplication and rejects.
 
 Feeds are file sources (a folder that producers add Parquet files to). Every job
 keeps its progress in a checkpoint folder, so a restarted query resumes after
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wearcast.functions.columns import nan_to_null
 from wearcast.sources import requests as rq
 from wearcast.sources.raw import SCHEMAS
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
@@ -39,54 +38,14 @@ def with_event_time(df: DataFrame, lateness: str, spec: FleetSpec = DEFAULT_SPEC
 
 
 def dedup_readings(readings: DataFrame, lateness: str = DEFAULT_LATENESS, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
-    """Drops re-sent readings: each distinct row once, state bounded by the watermark."""
-    clean = readings.select(
-        F.col(spec.key), F.col(spec.time), *[nan_to_null(s).alias(s) for s in spec.signals]
-    )
-    return with_event_time(clean, lateness, spec).dropDuplicates(
-        [spec.key, spec.time, *spec.signals, EVENT_TIME]
-    )
-
+    """Drops re-sent readings: each distinct row once, values as sent.
 
-def bucket_statistics(
-    readings: DataFrame, lateness: str = DEFAULT_LATENESS, spec: FleetSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Per machine and bucket, mean and sample deviation of the hourly signal values.
-
-    Two chained event-time aggregates (hour, then bucket) in append mode: a bucket
-    is emitted once the watermark passes its end, when it can no longer change.
+    Rows are equal when all columns are (Spark's grouping treats NaN as equal to
+    NaN and NULL as equal to NULL). The state of emitted rows is kept in the
+    checkpoint until the watermark passes them, i.e. for the allowed lateness.
     """
-    d = dedup_readings(readings, lateness, spec)
-    hourly = d.groupBy(spec.key, F.window(EVENT_TIME, "1 hour").alias("_h")).agg(
-        *[F.avg(s).alias(s) for s in spec.signals]
-    )
-    b = f"{spec.bucket_hours} hours"
-    # Windowing the hourly window column keeps the watermark on the second aggregate.
-    buckets = hourly.groupBy(spec.key, F.window(F.col("_h"), b).alias("_b")).agg(
-        F.count(F.lit(1)).alias("n_hours"),
-        *[F.avg(s).alias(f"{s}_mean") for s in spec.signals],
-        *[F.stddev_samp(s).alias(f"{s}_sd") for s in spec.signals],
-    )
-    return buckets.select(
-        spec.key,
-        F.col("_b.end").cast(T.TimestampNTZType()).alias(spec.time),
-        "n_hours",
-        *[f"{s}_mean" for s in spec.signals],
-        *[f"{s}_sd" for s in spec.signals],
-    )
-
-
-def error_counts(
-    errors: DataFrame, lateness: str = DEFAULT_LATENESS, spec: FleetSpec = DEFAULT_SPEC
-) -> DataFrame:
-    """Count of each known error type per machine and hour, emitted when the hour closes."""
-    e = with_event_time(errors.filter(F.col("errorID").isin(list(spec.error_codes))), lateness, spec)
-    counts = e.groupBy(spec.key, F.window(EVENT_TIME, "1 hour").alias("_h")).agg(
-        *[F.count_if(F.col("errorID") == F.lit(c)).cast("long").alias(f"{c}count") for c in spec.error_codes]
-    )
-    return counts.select(
-        spec.key, F.col("_h.start").cast(T.TimestampNTZType()).alias(spec.time), *spec.error_count_columns
-    )
+    cols = [spec.time, spec.key, *spec.signals]
+    return with_event_time(readings.select(*cols), lateness, spec).dropDuplicates([*cols, EVENT_TIME])
 
 
 def request_rejects(requests: DataFrame) -> DataFrame:
