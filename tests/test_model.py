@@ -114,3 +114,14 @@ def test_score_raw_csv_files_twice_without_duplicates(spark, fitted, data_root,
     want = features.assembled_features(src["telemetry"], src["errors"], src["maint"], src["machines"])
     assert keys == {(r["machineID"], r["datetime"]) for r in want.select("machineID", "datetime").collect()}
     assert all(r["date"] == r["datetime"].date() for r in first)
+
+
+def test_early_stopping_reports_rounds_by_the_laws(planted):
+    train = planted.filter("not is_test")
+    val = planted.filter("is_test")
+    params = M.BoostParams(step_size=0.5, max_depth=3, feature_subset="all", balanced=False, categorical=True)
+    model, best, losses = M.fit_with_early_stopping(train, val, params, max_rounds=12, patience=3)
+    assert 1 <= best <= 12 and len(losses) <= min(best + 3, 12)
+    assert losses[best - 1] == min(losses) and losses.index(min(losses)) == best - 1
+    assert model.params["best_rounds"] == best and all(len(m.trees) == best for m in model.trees.values())
+    assert model.vector_names[0] == "model"

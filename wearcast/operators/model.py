@@ -29,6 +29,12 @@ FEATURES = "features"
 WEIGHT = "_weight"
 
 
+def _session() -> SparkSession:
+    # The active session is per thread; fits started from worker threads share the
+    # one session of the application.
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
 def class_vocabulary(df: DataFrame, column: str) -> list[str]:
     """Sorted distinct non-NULL values (a small vocabulary, collected to the driver)."""
     rows = df.select(column).filter(F.col(column).isNotNull()).distinct().collect()
@@ -80,6 +86,8 @@ class BoostParams:
     max_bins: int = 32
     seed: int = 42
     balanced: bool = True
+    # Use the machine model as one categorical feature instead of one-hot columns.
+    categorical: bool = False
 
 
 @dataclass
@@ -96,7 +104,10 @@ class FailureModel:
 
     @property
     def vector_names(self) -> list[str]:
-        """Names of the assembled vector's slots: model indicators, then numerics."""
+        """Names of the assembled vector's slots: model indicators (or the model
+        category), then numerics."""
+        if self.params.get("categorical"):
+            return ["model"] + list(self.spec.numeric_features)
         return [f"model_{v}" for v in self.vocabulary] + list(self.spec.numeric_features)
 
     def transform(self, df: DataFrame, output_classes: list[str] | None = None) -> DataFrame:
@@ -127,7 +138,7 @@ class FailureModel:
         return scored.withColumn("predicted_failure", best)
 
     def save(self, path: str) -> None:
-        spark = SparkSession.getActiveSession()
+        spark = _session()
         self.prep.write().overwrite().save(f"{path}/prep")
         for i, c in enumerate(self.classes):
             self.trees[c].write().overwrite().save(f"{path}/class_{i}")
@@ -163,7 +174,7 @@ class FailureModel:
         )
 
 
-def _prep_pipeline(spec: FleetSpec) -> Pipeline:
+def _prep_pipeline(spec: FleetSpec, categorical: bool = False) -> Pipeline:
     comps = ", ".join(
         f"CAST(coalesce({c}, -1.0) AS DOUBLE) AS _fill_{c}" for c in spec.components
     )
@@ -180,10 +191,13 @@ def _prep_pipeline(spec: FleetSpec) -> Pipeline:
         inputCol="model", outputCol="_model_idx", handleInvalid="keep", stringOrderType="alphabetAsc"
     )
     onehot = OneHotEncoder(inputCols=["_model_idx"], outputCols=["_model_vec"], dropLast=True)
-    ordered = ["_model_vec"] + [
-        f"_fill_{c}" if c in spec.components else f"_imp_{c}" for c in spec.numeric_features
-    ]
-    assembler = VectorAssembler(inputCols=ordered, outputCol=FEATURES, handleInvalid="keep")
+    nums = [f"_fill_{c}" if c in spec.components else f"_imp_{c}" for c in spec.numeric_features]
+    if categorical:
+        # The indexer's nominal metadata travels through the assembler, so the
+        # trees split the model category by category sets.
+        assembler = VectorAssembler(inputCols=["_model_idx", *nums], outputCol=FEATURES, handleInvalid="keep")
+        return Pipeline(stages=[fill_comps, cast_nums, imputer, indexer, assembler])
+    assembler = VectorAssembler(inputCols=["_model_vec", *nums], outputCol=FEATURES, handleInvalid="keep")
     return Pipeline(stages=[fill_comps, cast_nums, imputer, indexer, onehot, assembler])
 
 
@@ -204,7 +218,7 @@ def _gbt(params: BoostParams, i: int, max_iter: int | None = None) -> GBTClassif
 
 
 def _prepared_train(train: DataFrame, classes: list[str], params: BoostParams, spec: FleetSpec):
-    prep = _prep_pipeline(spec).fit(train)
+    prep = _prep_pipeline(spec, params.categorical).fit(train)
     weights = balanced_weights(train, spec).select(F.col("label").alias(spec.label), F.col("weight").alias(WEIGHT))
     if not params.balanced:
         weights = weights.withColumn(WEIGHT, F.lit(1.0))
@@ -254,6 +268,11 @@ def _patience_best(losses: list[float], patience: int) -> tuple[int, bool]:
     return best_i + 1, False
 
 
+EARLY_STOP_PARAMS = BoostParams(
+    max_iter=4000, step_size=0.03, max_depth=6, feature_subset="all", balanced=False, categorical=True
+)
+
+
 def fit_with_early_stopping(
     train: DataFrame,
     validation: DataFrame,
@@ -264,13 +283,14 @@ def fit_with_early_stopping(
 ) -> tuple[FailureModel, int, list[float]]:
     """Boosting that keeps the round with the best validation loss, with patience.
 
-    Each class model is fit once up to ``max_rounds``; the summed per-class
-    validation log loss of every round is read with ``evaluateEachIteration``,
-    the patience rule picks the best round, and the models are refit to that
-    round when it is earlier. Fits are deterministic for fixed settings, so the
-    refit reproduces the same leading rounds.
+    Each class model is fit up to ``max_rounds``; the summed per-class validation
+    log loss of every round is read with ``evaluateEachIteration``. Training stops
+    once ``patience`` rounds pass without a new minimum; the returned losses end
+    there (at most best + patience rounds), and the models are refit to the best
+    round when it is earlier than the fitted one. Fits are deterministic for
+    fixed settings, so a refit reproduces the same leading rounds.
     """
-    params = params or BoostParams(step_size=0.03, max_depth=6, feature_subset="all", balanced=False)
+    params = params or EARLY_STOP_PARAMS
     train = materialize(train.select(*spec.feature_names, spec.label))
     classes = class_vocabulary(train, spec.label)
     vocabulary = class_vocabulary(train, "model")
@@ -292,7 +312,8 @@ def fit_with_early_stopping(
     else:
         curves = [fitted[i].evaluateEachIteration(val) for i in range(len(classes))]
         losses = [sum(vals) for vals in zip(*curves)]
-        best, _ = _patience_best(losses, patience)
+        best, stopped = _patience_best(losses, patience)
+        losses = losses[: best + patience] if stopped else losses
     if best < max_rounds:
         with ThreadPoolExecutor(max_workers=len(classes)) as pool:
             fitted = dict(pool.map(lambda i: fit(i, best), range(len(classes))))
@@ -308,7 +329,7 @@ def feature_importances(model: FailureModel, path: str) -> DataFrame:
     Read from the saved models' node tables: every internal node contributes one
     split on its feature and its gain times its (weighted) instance count.
     """
-    spark = SparkSession.getActiveSession()
+    spark = _session()
     names = model.vector_names
     parts = [
         spark.read.parquet(f"{path}/class_{i}/data").select(F.col("nodeData.*"))

@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,17 +23,13 @@ from wearcast.plans import feature_job, scoring, tables
 from wearcast.session import materialize, work_dir
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
-# Settings of the registered jobs: fewer, larger boosting steps than the
-# production model's 300 rounds at rate 0.05, for a short turnaround.
-JOB_PARAMS = BoostParams(max_iter=20, step_size=0.1, max_depth=6, feature_subset="0.8", seed=42)
-# Early stopping of the registered backtest jobs. The notebook's setting is at
-# most 4000 rounds with patience 100 at rate 0.03 (the library default); the jobs
-# use a 30-round budget with patience 10 at rate 0.1 for a short turnaround.
-EARLY_STOP = {
-    "max_rounds": 30,
-    "patience": 10,
-    "params": BoostParams(step_size=0.1, max_depth=6, feature_subset="all", balanced=False),
-}
+# The production classifier: 300 rounds at rate 0.05, trees of up to 64 leaves,
+# 0.8 of the features per split, balanced class weights, seed 42.
+JOB_PARAMS = BoostParams(max_iter=300, step_size=0.05, max_depth=6, feature_subset="0.8", seed=42)
+# Early stopping: rate 0.03, up to 63 leaves, unweighted, the machine model as a
+# category, patience 100. The registered jobs fit at most 100 rounds (the library
+# default is 4000) so that a run stays within minutes on one machine.
+EARLY_STOP = {"max_rounds": 100, "patience": 100, "params": M.EARLY_STOP_PARAMS}
 PROBA = [f"proba_{c}" for c in SPEC.classes]
 
 
@@ -134,8 +131,9 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     model, best, losses = M.fit_with_early_stopping(
         sp.filter(F.col("split") == "train"), sp.filter(F.col("split") == "validate"), **EARLY_STOP
     )
-    rows = [(i + 1, float(v), i + 1 == best) for i, v in enumerate(losses)]
-    return spark.createDataFrame(rows, "round int, validation_loss double, kept boolean")
+    first_best = min(range(len(losses)), key=lambda i: (losses[i], i)) if losses else -1
+    rows = [(i + 1, float(v), i == first_best) for i, v in enumerate(losses)]
+    return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean")
 
 
 def _fold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,22 +156,27 @@ def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     except AnalysisException:
         pass
     folds = _fold_tables(spark, data_dir)
-    preds, imps = [], []
-    for i in range(len(splits.DEFAULT_FOLD_THRESHOLDS)):
+
+    def run_fold(i: int):
         f = folds.filter(F.col("fold") == i + 1)
         train = f.filter(F.col("role") == "train")
         if train.limit(1).count() == 0:
-            continue
+            return None
         model, _, _ = M.fit_with_early_stopping(train, f.filter(F.col("role") == "validate"), **EARLY_STOP)
-        path = f"{base}/fold_{i}"
+        path = f"{base}/fold_{i + 1}"
         model.save(path)
-        preds.append(
-            model.transform(f.filter(F.col("role") == "test")).select(
-                F.col("fold"), SPEC.key, SPEC.time,
-                F.col(SPEC.label).alias("true_failure"), "predicted_failure", *PROBA,
-            )
+        pred = model.transform(f.filter(F.col("role") == "test")).select(
+            F.col("fold"), SPEC.key, SPEC.time,
+            F.col(SPEC.label).alias("true_failure"), "predicted_failure", *PROBA,
         )
-        imps.append(M.feature_importances(model, path).withColumn("fold", F.lit(i + 1)))
+        return pred, M.feature_importances(model, path).withColumn("fold", F.lit(i + 1))
+
+    # Folds are independent fits; running them from driver threads lets their
+    # small per-round jobs share the cluster.
+    with ThreadPoolExecutor(max_workers=len(splits.DEFAULT_FOLD_THRESHOLDS)) as pool:
+        done = [r for r in pool.map(run_fold, range(len(splits.DEFAULT_FOLD_THRESHOLDS))) if r is not None]
+    preds = [d[0] for d in done]
+    imps = [d[1] for d in done]
     out_p, out_i = preds[0], imps[0]
     for p, q in zip(preds[1:], imps[1:]):
         out_p, out_i = out_p.unionByName(p), out_i.unionByName(q)
@@ -195,6 +198,15 @@ def backtest_metrics(predictions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return table, metrics.mean_over_groups(table, ["fold"])
 
 
+def backtest_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 23-metric table of every backtest fold and, as fold 0, its mean over folds."""
+    preds, _, _ = _backtest(spark, data_dir)
+    table, mean = backtest_metrics(preds)
+    return table.select("fold", "metric", "label", "value").unionByName(
+        mean.select(F.lit(0).cast("int").alias("fold"), "metric", "label", "value")
+    )
+
+
 def mean_importance_over_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean gain per feature over the fold models, a missing feature counting as zero."""
     _, imps, n_models = _backtest(spark, data_dir)
