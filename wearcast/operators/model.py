@@ -88,6 +88,9 @@ class BoostParams:
     balanced: bool = True
     # Use the machine model as one categorical feature instead of one-hot columns.
     categorical: bool = False
+    # Fewest rows in a leaf (LightGBM's default minimum of 20 per leaf); without it
+    # deep trees memorise the few failure rows of the training machines.
+    min_instances_per_node: int = 20
 
 
 @dataclass
@@ -212,6 +215,7 @@ def _gbt(params: BoostParams, i: int, max_iter: int | None = None) -> GBTClassif
         subsamplingRate=params.subsampling_rate,
         featureSubsetStrategy=params.feature_subset,
         maxBins=params.max_bins,
+        minInstancesPerNode=params.min_instances_per_node,
         seed=params.seed,
         predictionCol=f"_pred{i}",
     ).setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}")

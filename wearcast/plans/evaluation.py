@@ -7,10 +7,13 @@ every model version is evaluated on its own rows with the metrics of
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.operators import metrics
+from wearcast.session import work_dir
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
@@ -82,8 +85,11 @@ def metrics_mean_over_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_report(
     spark: SparkSession, data_dir: str, context: dict | None = None
 ) -> DataFrame:
-    """The nested evaluation report per model version."""
-    return metrics.report(_counts(spark, data_dir), BY_VERSION, LABELS, context)
+    """The nested evaluation report per model version, also written as JSON documents."""
+    report = metrics.report(_counts(spark, data_dir), BY_VERSION, LABELS, context)
+    out = work_dir(spark, f"reports/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    save_report(report, out)
+    return spark.read.schema(report.schema).json(out)
 
 
 def save_report(report: DataFrame, out_dir: str) -> None:

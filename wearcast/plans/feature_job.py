@@ -87,7 +87,11 @@ def feature_splits(spark: SparkSession, data_dir: str, spec: FleetSpec = DEFAULT
     except AnalysisException:
         pass
     write_splits(labeled_splits(load_tables(spark, data_dir), spec=spec), out, spec)
-    return read_splits(spark, out, spec).select(*[f.name for f in split_schema(spec).fields])
+    written = read_splits(spark, out, spec).select(*[f.name for f in split_schema(spec).fields])
+    # The job's report: rows per split, next to the folders (a leading underscore
+    # keeps readers of the split folders from picking it up).
+    split_counts(written, spec).coalesce(1).write.mode("overwrite").json(f"{out}/_row_counts")
+    return written
 
 
 def labeled_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:
