@@ -154,7 +154,7 @@ def approx_signal_quantiles(
         F.percentile_approx("value", 0.01, accuracy).alias("p01"),
         F.percentile_approx("value", 0.5, accuracy).alias("p50"),
         F.percentile_approx("value", 0.99, accuracy).alias("p99"),
-    ).filter(F.col("n") > 0)
+    )
 
 
 def value_counts(df: DataFrame, column: str, source: str | None = None) -> DataFrame:
