@@ -22,6 +22,7 @@ commit record is simply run again and overwrites its partial output.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,10 +32,13 @@ from pyspark.sql.utils import AnalysisException
 from wearcast.operators import splits
 from wearcast.plans import features
 from wearcast.plans.feature_job import TRAIN_CUTOFF, VALIDATE_CUTOFF
+from wearcast.session import materialize
 from wearcast.sources.raw import RAW_TABLES, SCHEMAS
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
 LOOKBACK_HOURS = 48
+# Day folder column of the raw store.
+DAY = "_day"
 # Stand-in for "every row of the machine" when its dimension row changes.
 BEGINNING = "1900-01-01 00:00:00"
 
@@ -65,9 +69,11 @@ class FeatureStore:
     # ---- data -------------------------------------------------------------
     def raw(self, table: str) -> DataFrame:
         try:
-            return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.root}/raw/{table}")
+            df = self.spark.read.parquet(f"{self.root}/raw/{table}")
         except AnalysisException:
             return self.spark.createDataFrame([], SCHEMAS[table])
+        cols = [f.name for f in SCHEMAS[table].fields]
+        return df.select(*cols, *([DAY] if DAY in df.columns else []))
 
     def table(self, version: int | None = None) -> DataFrame | None:
         commits = self.commits()
@@ -117,27 +123,47 @@ class FeatureStore:
         if increment in self.merged():
             return False
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/raw/{name}/increment={increment}")
-        inc = {name: self.spark.read.parquet(f"{self.root}/raw/{name}/increment={increment}") for name in tables}
+            w = df.write.mode("overwrite")
+            if s.time in df.columns:
+                # Day folders let a merge read only the recent readings it needs.
+                df = df.withColumn(DAY, F.to_date(s.time))
+                w = df.write.mode("overwrite").partitionBy(DAY)
+            w.parquet(f"{self.root}/raw/{name}/increment={increment}")
+        inc = {
+            # The declared schema also reads an increment that brought no rows.
+            name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/raw/{name}/increment={increment}").select(
+                *tables[name].columns
+            )
+            for name in tables
+        }
         commits = self.commits()
         previous = self.table() if commits else None
         version = (commits[-1]["version"] + 1) if commits else 0
-        affected = self._affected_from(inc, previous)
+        affected = materialize(self._affected_from(inc, previous))
         raw = {t: self.raw(t) for t in RAW_TABLES}
         lookback = F.timestamp_add("HOUR", F.lit(-LOOKBACK_HOURS), F.col("_from"))
+        earliest = affected.agg(F.min("_from")).collect()[0][0]
+        floor_day = (earliest - dt.timedelta(hours=LOOKBACK_HOURS)).date() if earliest else None
 
         def near(df: DataFrame) -> DataFrame:
+            if floor_day is not None and DAY in df.columns:
+                # A static bound on the day folders prunes the history before the
+                # earliest affected machine's look-back.
+                df = df.filter(F.col(DAY) >= F.lit(floor_day))
             return df.join(affected, s.key).filter(F.col(s.time) >= lookback).drop("_from")
 
         def whole(df: DataFrame) -> DataFrame:
             return df.join(affected.select(s.key), s.key)
 
+        def plain(df: DataFrame) -> DataFrame:
+            return df.drop(DAY) if DAY in df.columns else df
+
         rebuilt = features.labeled_features(
-            near(raw["telemetry"]),
-            near(raw["errors"]),
-            whole(raw["maint"]),
-            whole(raw["machines"]),
-            whole(raw["failures"]),
+            plain(near(raw["telemetry"])),
+            plain(near(raw["errors"])),
+            plain(whole(raw["maint"])),
+            plain(whole(raw["machines"])),
+            plain(whole(raw["failures"])),
             s,
         )
         rebuilt = rebuilt.join(affected, s.key).filter(F.col(s.time) >= F.col("_from")).drop("_from")
