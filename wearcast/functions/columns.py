@@ -8,6 +8,8 @@ hour exactly once.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -86,3 +88,13 @@ def parse_time(c: str | Column) -> Column:
     Text that is not a valid timestamp gives NULL instead of failing the job.
     """
     return _col(c).try_cast("timestamp_ntz")
+
+
+def ntz_literal(value) -> Column:
+    """A zone-free timestamp literal from a datetime or text.
+
+    Python datetimes are passed as text, so neither the Python process's zone nor
+    the session's shifts the value.
+    """
+    text = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.columns import nan_to_null
+from wearcast.functions.columns import nan_to_null, ntz_literal
 from wearcast.operators.timeseries import hourly_readings
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
@@ -229,8 +229,8 @@ def time_slice(
     t = F.col(spec.time)
     out = df.filter(
         (F.col(spec.key) == F.lit(entity))
-        & (t > F.lit(after).cast("timestamp_ntz"))
-        & (t < F.lit(before).cast("timestamp_ntz"))
+        & (t > ntz_literal(after))
+        & (t < ntz_literal(before))
     )
     return out.select(*(columns or df.columns))
 

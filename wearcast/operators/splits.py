@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.functions.columns import ntz_literal
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
 SPLITS = ("train", "validate", "test")
@@ -22,8 +23,8 @@ SPLITS = ("train", "validate", "test")
 def assign_split(df: DataFrame, c1, c2, time_col: str = "datetime") -> DataFrame:
     """Adds ``split``: train before c1, validate in [c1, c2), test from c2 on."""
     t = F.col(time_col)
-    c1l = F.lit(c1).cast("timestamp_ntz")
-    c2l = F.lit(c2).cast("timestamp_ntz")
+    c1l = ntz_literal(c1)
+    c2l = ntz_literal(c2)
     return df.withColumn(
         "split",
         F.when(t < c1l, "train").when(t < c2l, "validate").otherwise("test"),
@@ -129,18 +130,18 @@ def time_folds(
     for i, (last_train, first_test) in enumerate(thresholds):
         lt = dt.datetime.fromisoformat(last_train) if isinstance(last_train, str) else last_train
         ft = dt.datetime.fromisoformat(first_test) if isinstance(first_test, str) else first_test
-        fit = df.filter(t < F.lit(lt).cast("timestamp_ntz"))
+        fit = df.filter(t < ntz_literal(lt))
         q = interpolated_time_quantile(fit, 1.0 - validation_fraction, time_col)
         fit_role = (
-            F.when(t >= F.lit(q).cast("timestamp_ntz"), "validate").otherwise("train")
+            F.when(t >= ntz_literal(q), "validate").otherwise("train")
             if q is not None
             else F.lit("train")
         )
         fold = df.select(
             F.lit(i + 1).cast("int").alias("fold"),
             "*",
-            F.when(t < F.lit(lt).cast("timestamp_ntz"), fit_role)
-            .when(t > F.lit(ft).cast("timestamp_ntz"), "test")
+            F.when(t < ntz_literal(lt), fit_role)
+            .when(t > ntz_literal(ft), "test")
             .alias("role"),
         ).filter(F.col("role").isNotNull())
         parts.append(fold)

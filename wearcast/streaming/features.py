@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from wearcast.functions.columns import floor_to_hour
+from wearcast.functions.columns import floor_to_hour, ntz_literal
 from wearcast.operators import timeseries
 from wearcast.plans.features import assembled_features
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 from wearcast.streaming.live import read_feed
 
 CLOSE = "_close"
+# Day folder column of the raw store; a batch reads only the days it can need.
+DAY = "_day"
 DEFAULT_LATENESS = dt.timedelta(days=5)
 # Bucket features read 27 hours of readings before their label; two days covers it.
 FEATURE_LOOKBACK = dt.timedelta(hours=48)
@@ -102,24 +104,33 @@ def emit_closed_windows(
     by default every row does.
     """
 
+    def stored() -> DataFrame:
+        schema = T.StructType([*events.schema.fields, T.StructField(DAY, T.DateType())])
+        return spark.read.schema(schema).parquet(f"{store}/raw")
+
     def emit(raw: DataFrame, before, mark, tag: str) -> None:
         lo = (before or dt.datetime(1900, 1, 1)) - look_back
-        near = raw.filter(F.col(time_col) >= F.lit(lo))
+        # The day bound prunes stored folders; the time bound is exact.
+        near = raw.filter((F.col(DAY) >= F.lit(lo.date())) & (F.col(time_col) >= ntz_literal(lo))).drop(DAY)
         window = F.lit(True)
         if mark is not None:
-            near = near.filter(F.col(time_col) < F.lit(mark))
-            window = F.col(CLOSE) <= F.lit(mark)
+            near = near.filter(F.col(time_col) < ntz_literal(mark))
+            window = F.col(CLOSE) <= ntz_literal(mark)
         if before is not None:
-            window = window & (F.col(CLOSE) > F.lit(before))
+            window = window & (F.col(CLOSE) > ntz_literal(before))
         build(near).filter(window).drop(CLOSE).write.mode("overwrite").parquet(f"{output}/batch={tag}")
         done = mark or dt.datetime(9999, 12, 31)
-        spark.createDataFrame([(done,)], "watermark timestamp_ntz").write.mode("overwrite").parquet(
+        spark.createDataFrame([(done.isoformat(sep=" "),)], "watermark string").select(
+            F.col("watermark").cast("timestamp_ntz")
+        ).write.mode("overwrite").parquet(
             f"{store}/emitted/batch={tag}"
         )
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{store}/raw/batch={batch_id}")
-        raw = spark.read.schema(events.schema).parquet(f"{store}/raw")
+        batch.withColumn(DAY, F.to_date(time_col)).write.mode("overwrite").partitionBy(DAY).parquet(
+            f"{store}/raw/batch={batch_id}"
+        )
+        raw = stored()
         timed = raw.filter(clock) if clock else raw
         newest = timed.agg(F.max(time_col)).collect()[0][0]
         if newest is None:
@@ -139,8 +150,7 @@ def emit_closed_windows(
     q.awaitTermination()
     if drain:
         try:
-            raw = spark.read.schema(events.schema).parquet(f"{store}/raw")
-            emit(raw, _emitted(spark, store), None, "drain")
+            emit(stored(), _emitted(spark, store), None, "drain")
         except AnalysisException:
             pass
     return spark.read.parquet(output).drop("batch")
