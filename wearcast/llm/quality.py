@@ -124,11 +124,14 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column, text: str
     return fit_rules(materialize(rows.select("label", *[c.alias(n) for n, c in statistics(F.col("_text")).items()]).coalesce(8)))
 
 
-def score_quality(documents: DataFrame, rules: RuleEnsemble, text: str = "text") -> DataFrame:
-    """Adds ``score``, the chance from 0 to 1 that a text is good; null and empty texts get one too."""
-    figures = {f"_{n}": c for n, c in statistics(F.col(text)).items()}
-    scored = documents.drop("score").withColumns(figures)
-    return scored.withColumn("score", rules.score({n[1:]: F.col(n) for n in figures})).drop(*figures)
+def score_quality(documents: DataFrame, rules: RuleEnsemble, text: str = "text", score: str = "score") -> DataFrame:
+    """Adds ``score``, the chance from 0 to 1 that a text is good; null and empty texts get one too.
+
+    A column of that name is replaced.
+    """
+    figures = {f"_figure_{n}": c for n, c in statistics(F.col(text)).items()}
+    scored = documents.withColumns(figures)
+    return scored.withColumn(score, rules.score({n.removeprefix("_figure_"): F.col(n) for n in figures})).drop(*figures)
 
 
 def held_out() -> Column:

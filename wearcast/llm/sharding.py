@@ -68,9 +68,10 @@ def assign_shards(rows: DataFrame, n_shards: int = 8, place: Column | None = Non
     ``place``: a 64-bit hash of what identifies a row, by default of doc_id and text.
     Rows with equal hashes are neighbours on the ring; which of them gets which slot is
     left open. Nulls hash like any value, and an empty table gives an empty result.
+    Columns named shard or slot are replaced.
     """
     spark = rows.sparkSession
-    rows = rows.withColumn("_place", F.xxhash64("doc_id", "text") if place is None else place)
+    rows = rows.drop("shard", "slot").withColumn("_place", F.xxhash64("doc_id", "text") if place is None else place)
     n = rows.count()
     bits = min(MOST_BITS, max(LEAST_BITS, (n // ROWS_PER_CELL).bit_length()))
     rows = rows.withColumn("_cell", F.shiftrightunsigned("_place", 64 - bits))

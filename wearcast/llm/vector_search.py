@@ -37,7 +37,7 @@ def _padded(vectors: np.ndarray) -> np.ndarray:
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     """Means and deviations of each vector's segments, scaled so that products add up to the bound."""
-    parts = vectors.reshape(len(vectors), segments, -1)
+    parts = vectors.reshape(len(vectors), segments, vectors.shape[1] // segments)
     return np.hstack([parts.mean(axis=2), parts.std(axis=2)]) * np.sqrt(parts.shape[2])
 
 
@@ -79,7 +79,7 @@ class _Best:
 
 def _arrays(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     values = batch.column(1).flatten().to_numpy(zero_copy_only=False)
-    return batch.column(0).to_numpy(zero_copy_only=False), _padded(values.reshape(batch.num_rows, -1))
+    return batch.column(0).to_numpy(zero_copy_only=False), _padded(values.reshape(batch.num_rows, len(values) // batch.num_rows))
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_column: str = "vec_id", vector: str = "embedding", scale: int = 256) -> DataFrame:
