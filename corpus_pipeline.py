@@ -19,7 +19,7 @@ from wearcast.session import work_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the quality classifier rejects."""
     rules = quality.train(docs, table(spark, data_dir, "labels"), ~quality.held_out())
-    return quality.score_quality(docs, rules).where(F.col("score") >= 0.5).select(docs.columns)
+    return quality.score_quality(docs, rules, score="_chance").where(F.col("_chance") >= 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -29,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is text of benchmark items."""
-    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"))
-    return found.where(~decontamination.contaminated()).select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    found = decontamination.find_contamination(rows, table(spark, data_dir, "benchmark"), keep=["row"])
+    return found.where(~decontamination.contaminated()).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
