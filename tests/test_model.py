@@ -125,3 +125,16 @@ def test_early_stopping_reports_rounds_by_the_laws(planted):
     assert losses[best - 1] == min(losses) and losses.index(min(losses)) == best - 1
     assert model.params["best_rounds"] == best and all(len(m.trees) == best for m in model.trees.values())
     assert model.vector_names[0] == "model"
+
+
+def test_a_cut_ensemble_equals_a_shorter_fit(spark, tmp_path):
+    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    rows = spark.range(400).select((F.col("id") % 7 > 2).cast("double").alias("label"), array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 5).cast("double"))).alias("features"))
+    fit = lambda rounds: GBTClassifier(maxIter=rounds, maxDepth=2, seed=3, subsamplingRate=0.7).fit(rows)
+    cut = M._first_rounds(fit(6), 3)
+    cut.write().save(f"{tmp_path}/cut")
+    scores = lambda m: [r["probability"] for r in m.transform(rows).collect()]
+    assert cut.getNumTrees == 3 and scores(cut) == scores(fit(3)) == scores(GBTClassificationModel.load(f"{tmp_path}/cut"))

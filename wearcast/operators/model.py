@@ -177,6 +177,10 @@ class FailureModel:
         )
 
 
+#: Training rows in a partition while trees are fitted.
+ROWS_PER_TASK = 20_000
+
+
 def _prep_pipeline(spec: FleetSpec, categorical: bool = False) -> Pipeline:
     comps = ", ".join(
         f"CAST(coalesce({c}, -1.0) AS DOUBLE) AS _fill_{c}" for c in spec.components
@@ -234,7 +238,8 @@ def _prepared_train(train: DataFrame, classes: list[str], params: BoostParams, s
         *[(F.col(spec.label) == F.lit(c)).cast("double").alias(f"_y{i}") for i, c in enumerate(classes)],
         *([F.col("_is_validation")] if "_is_validation" in train.columns else []),
     )
-    return prep, materialize(data)
+    # Each round is a chain of small jobs over these rows, so they get no more tasks than they need.
+    return prep, materialize(data.repartition(1 + train.count() // ROWS_PER_TASK))
 
 
 def fit_failure_classifier(
@@ -272,6 +277,18 @@ def _patience_best(losses: list[float], patience: int) -> tuple[int, bool]:
     return best_i + 1, False
 
 
+def _first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
+    """The ensemble as it was after ``rounds`` rounds."""
+    java, gateway = model._java_obj, _session().sparkContext._gateway
+    trees = java.trees()
+    kept = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
+    weights = gateway.new_array(gateway.jvm.double, rounds)
+    for k in range(rounds):
+        kept[k], weights[k] = trees[k], float(model.treeWeights[k])
+    cut = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), kept, weights, java.numFeatures(), 2)
+    return GBTClassificationModel._from_java(java.copyValues(cut, java.extractParamMap()))
+
+
 EARLY_STOP_PARAMS = BoostParams(
     max_iter=4000, step_size=0.03, max_depth=6, feature_subset="all", balanced=False, categorical=True
 )
@@ -287,12 +304,12 @@ def fit_with_early_stopping(
 ) -> tuple[FailureModel, int, list[float]]:
     """Boosting that keeps the round with the best validation loss, with patience.
 
-    Each class model is fit up to ``max_rounds``; the summed per-class validation
-    log loss of every round is read with ``evaluateEachIteration``. Training stops
-    once ``patience`` rounds pass without a new minimum; the returned losses end
-    there (at most best + patience rounds), and the models are refit to the best
-    round when it is earlier than the fitted one. Fits are deterministic for
-    fixed settings, so a refit reproduces the same leading rounds.
+    The class models are fit in growing stages, each twice as long as the one before,
+    up to ``max_rounds``; the summed per-class validation log loss of every round is
+    read with ``evaluateEachIteration``. Training stops once ``patience`` rounds pass
+    without a new minimum; the returned losses end there (at most best + patience
+    rounds), and the models are cut to the best round. Fits are deterministic for
+    fixed settings, so a longer fit begins with the same rounds.
     """
     params = params or EARLY_STOP_PARAMS
     train = materialize(train.select(*spec.feature_names, spec.label))
@@ -309,18 +326,24 @@ def fit_with_early_stopping(
     def fit(i: int, rounds: int):
         return i, _gbt(params, i, rounds).fit(data)
 
-    with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-        fitted = dict(pool.map(lambda i: fit(i, max_rounds), range(len(classes))))
+    def fit_all(rounds: int) -> dict:
+        with ThreadPoolExecutor(max_workers=len(classes)) as pool:
+            return dict(pool.map(lambda i: fit(i, rounds), range(len(classes))))
+
     if val.limit(1).count() == 0:
-        best, losses = max_rounds, []
+        fitted, best, losses = fit_all(max_rounds), max_rounds, []
     else:
-        curves = [fitted[i].evaluateEachIteration(val) for i in range(len(classes))]
-        losses = [sum(vals) for vals in zip(*curves)]
-        best, stopped = _patience_best(losses, patience)
+        rounds = min(max_rounds, 4 * max(1, patience))
+        while True:
+            fitted = fit_all(rounds)
+            losses = [sum(vals) for vals in zip(*[fitted[i].evaluateEachIteration(val) for i in range(len(classes))])]
+            best, stopped = _patience_best(losses, patience)
+            if stopped or rounds == max_rounds:
+                break
+            rounds = min(max_rounds, 2 * rounds)
         losses = losses[: best + patience] if stopped else losses
-    if best < max_rounds:
-        with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-            fitted = dict(pool.map(lambda i: fit(i, best), range(len(classes))))
+        if best < rounds:
+            fitted = {i: _first_rounds(m, best) for i, m in fitted.items()}
     trees = {classes[i]: fitted[i] for i in range(len(classes))}
     p = asdict(params)
     p["best_rounds"] = best

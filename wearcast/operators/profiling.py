@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.columns import nan_to_null, ntz_literal
 from wearcast.operators.timeseries import hourly_readings
+from wearcast.session import materialize
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
 
@@ -25,7 +26,8 @@ def with_global_position(
     The order columns should make the order total; ties otherwise get distinct
     but arbitrary positions.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    # Kept once computed: counts and ranks must see the same partitions.
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_pn"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: small by construction, so it is broadcast.
@@ -49,7 +51,8 @@ def exact_quantiles(
     """
     vals = long.filter(F.col(value).isNotNull())
     vc = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    ranged = vc.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
+    # Kept once computed: counts and ranks must see the same partitions.
+    ranged = materialize(vc.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id()))
     totals = ranged.groupBy(group, "_pid").agg(F.sum("_c").alias("_pc"))
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -187,7 +190,7 @@ def age_histogram_by_model(machines: DataFrame, bins: int = 20) -> DataFrame:
     aged = machines.filter(F.col("age").isNotNull())
     bounds = aged.agg(F.min("age").alias("lo"), F.max("age").alias("hi")).collect()[0]
     lo, hi = bounds["lo"], bounds["hi"]
-    models = machines.select("model").filter(F.col("model").isNotNull()).distinct()
+    models = aged.select("model").filter(F.col("model").isNotNull()).distinct()
     if lo is None:
         return models.select(
             "model",

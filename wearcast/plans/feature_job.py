@@ -11,6 +11,7 @@ declared schema gives the same rows and types.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ from wearcast.session import work_dir
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
+#: Tables that the feature job reads.
+INPUTS = ("telemetry", "errors", "maint", "failures", "machines")
+
 # Fixed cutoffs of the batch feature job's chronological split.
 TRAIN_CUTOFF = "2023-08-01 00:00:00"
 VALIDATE_CUTOFF = "2023-09-01 00:00:00"
@@ -79,19 +83,36 @@ def split_counts(df: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
     return splits.split_row_counts(df, spec)
 
 
-def feature_splits(spark: SparkSession, data_dir: str, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
-    """The written splits of ``data_dir``, computed and written on first use."""
-    out = work_dir(spark, f"splits/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+def input_digest(spark: SparkSession, data_dir: str) -> str:
+    """Tells states of the raw tables in ``data_dir`` apart, by their files' names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    seen = [files.load(f"{data_dir}/{name}.parquet").select("path", "length", "modificationTime") for name in INPUTS]
+    parts = reduce(DataFrame.union, seen).select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("h"))
+    count, total = parts.agg(F.count("h"), F.sum("h")).first()
+    return hashlib.sha1(f"{data_dir}|{count}|{total}".encode()).hexdigest()[:16]
+
+
+def feature_splits(
+    spark: SparkSession,
+    data_dir: str,
+    spec: FleetSpec = DEFAULT_SPEC,
+    train_cutoff: str | None = TRAIN_CUTOFF,
+    validate_cutoff: str | None = VALIDATE_CUTOFF,
+) -> DataFrame:
+    """The written splits of ``data_dir``; a missing cutoff means the 70/15/15 fallback.
+
+    A finished write is used again only for the same input files and cutoffs. The
+    row counts are written last, so a write without them was interrupted and is redone.
+    """
+    settings = hashlib.sha1(repr((spec, train_cutoff, validate_cutoff)).encode()).hexdigest()[:12]
+    out = work_dir(spark, f"splits/{input_digest(spark, data_dir)}-{settings}")
+    columns = [f.name for f in split_schema(spec).fields]
     try:
-        return read_splits(spark, out, spec).select(*[f.name for f in split_schema(spec).fields])
+        spark.read.json(f"{out}/row_counts")
     except AnalysisException:
-        pass
-    write_splits(labeled_splits(load_tables(spark, data_dir), spec=spec), out, spec)
-    written = read_splits(spark, out, spec).select(*[f.name for f in split_schema(spec).fields])
-    # The job's report: rows per split, next to the folders (a leading underscore
-    # keeps readers of the split folders from picking it up).
-    split_counts(written, spec).coalesce(1).write.mode("overwrite").json(f"{out}/_row_counts")
-    return written
+        write_splits(labeled_splits(load_tables(spark, data_dir), train_cutoff, validate_cutoff, spec), f"{out}/rows", spec)
+        split_counts(read_splits(spark, f"{out}/rows", spec), spec).coalesce(1).write.mode("overwrite").json(f"{out}/row_counts")
+    return read_splits(spark, f"{out}/rows", spec).select(*columns)
 
 
 def labeled_feature_splits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wearcast.operators.model import FailureModel
 from wearcast.plans.features import assembled_features
 from wearcast.plans.requests import raw_request_features, spread_requests
+from wearcast.session import materialize
 from wearcast.sources import requests as rq
 from wearcast.sources.raw import load_tables, read_table
 from wearcast.spec import DEFAULT_SPEC as SPEC
@@ -46,7 +47,8 @@ def score_raw_files(
     """Reads raw files (CSV or Parquet), builds unlabeled features, scores, writes by date.
 
     Dates already present in the output are overwritten, not appended to, so
-    scoring the same files twice leaves one copy of each prediction.
+    scoring the same files twice leaves one copy of each prediction. Returns the
+    predictions of this input; other dates stay in the output folder untouched.
     """
     if fmt == "parquet":
         t = load_tables(spark, input_dir, RAW_INPUTS)
@@ -56,13 +58,17 @@ def score_raw_files(
     scored = model.transform(feats.select(SPEC.key, SPEC.time, *model.feature_order)).select(
         SPEC.key, SPEC.time, F.to_date(SPEC.time).alias("date"), "predicted_failure", *PROBA
     )
+    scored = materialize(scored)
+    dates = [r["date"] for r in scored.select("date").distinct().collect()]
     (
-        scored.write.mode("overwrite")
+        scored.repartitionByRange("date", SPEC.key)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
         .parquet(output_dir)
     )
-    return spark.read.parquet(output_dir).select(SPEC.key, SPEC.time, "date", "predicted_failure", *PROBA)
+    written = spark.read.schema(scored.schema).parquet(output_dir).filter(F.col("date").isin(dates))
+    return written.select(SPEC.key, SPEC.time, "date", "predicted_failure", *PROBA)
 
 
 def requests_from_dir(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,10 +26,9 @@ from wearcast.spec import DEFAULT_SPEC as SPEC
 # The production classifier: 300 rounds at rate 0.05, trees of up to 64 leaves,
 # 0.8 of the features per split, balanced class weights, seed 42.
 JOB_PARAMS = BoostParams(max_iter=300, step_size=0.05, max_depth=6, feature_subset="0.8", seed=42)
-# Early stopping: rate 0.03, up to 63 leaves, unweighted, the machine model as a
-# category, patience 100. The registered jobs fit at most 100 rounds (the library
-# default is 4000) so that a run stays within minutes on one machine.
-EARLY_STOP = {"max_rounds": 100, "patience": 100, "params": M.EARLY_STOP_PARAMS}
+# Early stopping: at most 4000 rounds at rate 0.03, up to 63 leaves, unweighted, the
+# machine model as a category, patience 100.
+EARLY_STOP = {"max_rounds": 4000, "patience": 100, "params": M.EARLY_STOP_PARAMS}
 PROBA = [f"proba_{c}" for c in SPEC.classes]
 
 
@@ -39,7 +38,8 @@ def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, data_dir: str, params: BoostParams) -> str:
-    key = hashlib.sha1(f"{data_dir}|{dataclasses.asdict(params)}".encode()).hexdigest()[:16]
+    made_from = feature_job.input_digest(spark, data_dir)
+    key = hashlib.sha1(f"{made_from}|{dataclasses.asdict(params)}".encode()).hexdigest()[:16]
     return work_dir(spark, f"models/{key}")
 
 
@@ -137,7 +137,7 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab = tables.labeled_features(spark, data_dir)
+    lab = materialize(tables.labeled_features(spark, data_dir))
     return materialize(splits.time_folds(lab))
 
 
@@ -146,7 +146,7 @@ def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
 
     Returns (fold predictions, per-fold importances, number of fitted folds).
     """
-    base = work_dir(spark, f"backtest/{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}")
+    base = work_dir(spark, f"backtest/{feature_job.input_digest(spark, data_dir)}")
     try:
         return (
             spark.read.parquet(f"{base}/predictions"),
