@@ -5,10 +5,15 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from wearcast.operators import events as ev
 from wearcast.operators import timeseries
-from wearcast.sources.raw import ERRORS_SCHEMA, TELEMETRY_SCHEMA
+from wearcast.plans.features import assembled_features
+from wearcast.sources.raw import ERRORS_SCHEMA, TELEMETRY_SCHEMA, load_tables
+from wearcast.streaming import features as closed
 from wearcast.streaming import live
 
 T0 = dt.datetime(2023, 2, 1)
@@ -58,8 +63,6 @@ def rounded(df, cols):
 
 
 def test_stream_bucket_statistics_equal_batch_across_a_restart(spark, tmp_path):
-    from wearcast.streaming import features as closed
-
     # rows arrive in time order across machines, as a live feed would deliver them
     rows = sorted(readings(n_hours=200), key=lambda r: (r[0], r[1]))
     feed = str(tmp_path / "feed")
@@ -77,9 +80,6 @@ def test_stream_bucket_statistics_equal_batch_across_a_restart(spark, tmp_path):
 
 
 def test_stream_error_counts_per_hour(spark, tmp_path):
-    from wearcast.operators import events as ev
-    from wearcast.streaming import features as closed
-
     rows = [(T0 + dt.timedelta(minutes=20 * i), 1, ["error1", "error2", "ERROR1", None][i % 4]) for i in range(60)]
     feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
     land(spark, rows, ERRORS_SCHEMA, feed, 3)
@@ -90,25 +90,65 @@ def test_stream_error_counts_per_hour(spark, tmp_path):
     assert (sum(v[0] for v in byhour.values()), sum(v[1] for v in byhour.values())) == (total[0], total[1])
 
 
-def test_live_features_equal_batch_features(spark, data_root, tmp_path):
-    from wearcast.plans.features import assembled_features
-    from wearcast.sources.raw import load_tables
-    from wearcast.streaming import features as live_features
+def by_arrival(df, first, last, parts, folder):
+    """Adds the share of rows from ``first`` to ``last`` (0 to 1), in the table's own order, as files."""
+    rows = df.coalesce(1).collect()
+    land(df.sparkSession, rows[int(first * len(rows)):int(last * len(rows))], df.schema, folder, parts)
 
+
+@pytest.mark.parametrize("reading_files, error_files", [(2, 5), (5, 1)])
+def test_live_features_equal_batch_however_feeds_are_cut(spark, data_root, tmp_path, reading_files, error_files):
     t = load_tables(spark, os.path.join(data_root, "sf0.001"))
-    feeds = {}
-    for name in ("telemetry", "errors"):
-        df = t[name].withColumn("_m", F.date_format("datetime", "yyyy-MM"))
-        path = str(tmp_path / name)
-        for (m,) in sorted(df.select("_m").distinct().collect()):
-            df.filter(F.col("_m") == m).drop("_m").coalesce(1).write.mode("append").parquet(path)
-        feeds[name] = path
-    events = live_features.event_feed(spark, feeds["telemetry"], feeds["errors"])
-    got = live_features.stream_features(
-        spark, events, t["maint"], t["machines"], str(tmp_path / "store"), str(tmp_path / "rows"), str(tmp_path / "ck"),
-        drain=True,
-    )
+    readings, errors, store, out, ck = (str(tmp_path / n) for n in ("readings", "errors", "store", "out", "ck"))
+
+    def run(drain):
+        events = closed.event_feed(spark, readings, errors)
+        return closed.stream_features(spark, events, t["maint"], t["machines"], store, out, ck, drain=drain)
+
+    def same(got, want):
+        got = got.select(*want.columns)
+        assert got.count() == want.count() > 0
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+    # The files keep the order of arrival, late rows included.
+    by_arrival(t["telemetry"], 0, 0.6, reading_files, readings)
+    by_arrival(t["errors"], 0, 0.6, error_files, errors)
+    first = run(drain=True)
+    same(run(drain=True), first)  # nothing new
+    by_arrival(t["telemetry"], 0.6, 1, reading_files, readings)
+    by_arrival(t["errors"], 0.6, 1, error_files, errors)
     want = assembled_features(t["telemetry"], t["errors"], t["maint"], t["machines"])
-    got = got.select(*want.columns)
-    assert got.count() == want.count() > 0
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    closed_only = run(drain=False).select(*want.columns)
+    assert closed_only.count() > 0 and closed_only.exceptAll(want).count() == 0
+    same(run(drain=True), want)
+
+
+def test_a_batch_stopped_before_its_record_is_built_again(spark, tmp_path, monkeypatch):
+    rows = sorted(readings(n_hours=100), key=lambda r: (r[0], r[1]))
+    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
+    land(spark, rows, TELEMETRY_SCHEMA, feed, 3)
+
+    def run():
+        source = live.read_feed(spark, feed, "telemetry", 1)
+        return closed.stream_bucket_statistics(spark, source, store, out, ck, dt.timedelta(hours=6), drain=True)
+
+    record = closed._record
+
+    def stopped(spark, path, *rest):
+        if path.endswith("batch=1"):
+            raise RuntimeError("stopped before the record")
+        record(spark, path, *rest)
+
+    monkeypatch.setattr(closed, "_record", stopped)
+    with pytest.raises(StreamingQueryException):
+        run()
+    monkeypatch.setattr(closed, "_record", record)
+    batch = timeseries.bucket_statistics(timeseries.hourly_grid(spark.createDataFrame(rows, TELEMETRY_SCHEMA)))
+    assert rounded(run(), batch.columns) == rounded(batch, batch.columns)
+
+
+def test_empty_feed_gives_an_empty_table(spark, tmp_path):
+    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
+    spark.createDataFrame([], ERRORS_SCHEMA).write.parquet(feed)
+    got = closed.stream_error_counts(spark, live.read_feed(spark, feed, "errors", 1), store, out, ck, drain=True)
+    assert got.count() == 0 and got.columns[:2] == ["machineID", "hour"]

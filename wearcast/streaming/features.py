@@ -1,25 +1,31 @@
 """Live tables built from closed event-time windows.
 
-Each micro-batch of a feed is appended to a raw store (``raw/batch=<id>``,
-overwritten if the batch is replayed, so rows are never doubled). The watermark is
-the newest event time seen minus the allowed lateness. Every result row has a
-close time (a bucket's end, an hour's end); rows whose close time passed the
-watermark since the last committed batch are built with the batch plan over the
-stored rows of a look-back period and appended under ``batch=<id>``; the
-watermark reached is then recorded under ``emitted/batch=<id>``. A row is
-therefore emitted once and never revised, and batch boundaries or restarts do not
-change the result. Readings later than the lateness may miss an emitted window.
-
-For a bounded feed, ``drain`` closes every remaining window once the feed is
-exhausted, so the final table equals the batch result.
+Each micro-batch of a feed is stored (``raw/attempt=<id>``). The watermark is the
+newest event time less the allowed lateness; where several feeds meet, the slowest
+one sets it. Every result row has a close time (a bucket's end, an hour's end). Rows
+whose close time the watermark has passed since the last batch are built with the
+batch plan over the stored rows of a look-back period and written to the output. A
+record in ``state/batch=<id>`` then makes both folders count. Nothing is ever
+overwritten: a batch stopped before its record leaves folders that no reader uses,
+and a batch that has its record is skipped when it is replayed. So a row is
+emitted once and never revised, and neither batch boundaries nor restarts change
+the result. Rows later than the lateness may miss an emitted window.
+
+``drain`` is for a feed that has ended: it adds the windows still open, so that the
+table equals the batch result. These rows count only until the feed goes on; then the
+windows stay open, and each closes in its turn with all its rows.
+
+A job's store, output and checkpoint folders belong together: start all three anew,
+or none. Read the output with :func:`emitted_rows`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -31,24 +37,17 @@ from wearcast.spec import DEFAULT_SPEC, FleetSpec
 from wearcast.streaming.live import read_feed
 
 CLOSE = "_close"
-# Day folder column of the raw store; a batch reads only the days it can need.
-DAY = "_day"
 DEFAULT_LATENESS = dt.timedelta(days=5)
 # Bucket features read 27 hours of readings before their label; two days covers it.
 FEATURE_LOOKBACK = dt.timedelta(hours=48)
 
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("datetime", T.TimestampNTZType()),
-        T.StructField("machineID", T.LongType()),
-        T.StructField("volt", T.DoubleType()),
-        T.StructField("rotate", T.DoubleType()),
-        T.StructField("pressure", T.DoubleType()),
-        T.StructField("vibration", T.DoubleType()),
-        T.StructField("errorID", T.StringType()),
-        T.StructField("is_reading", T.BooleanType()),
-    ]
+# What a batch leaves for the next one: its folder, whether it emitted rows, the watermark,
+# each feed's newest time, and the stored folders that later windows can still need.
+STATE_SCHEMA = (
+    "attempt string, emitted boolean, watermark timestamp_ntz, newest array<timestamp_ntz>, "
+    "recent array<struct<attempt: string, latest: timestamp_ntz>>"
 )
+DRAINED_SCHEMA = "attempt string"
 
 
 def event_feed(
@@ -77,11 +76,36 @@ def event_feed(
     return out
 
 
-def _emitted(spark: SparkSession, store: str):
+def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
+    """The rows below ``path``, none if it does not exist yet."""
     try:
-        return spark.read.parquet(f"{store}/emitted").agg(F.max("watermark")).collect()[0][0]
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def _record(spark: SparkSession, path: str, schema: str, *values) -> None:
+    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(path)
+
+
+def _new_attempt() -> str:
+    # The letter keeps partition discovery from reading an id as a number.
+    return f"a{uuid.uuid4().hex}"
+
+
+def _last_batch(spark: SparkSession, store: str) -> int | None:
+    states = _stored(spark, f"{store}/state", f"batch long, {STATE_SCHEMA}")
+    return states.agg(F.max("batch")).first()[0]
+
+
+def emitted_rows(spark: SparkSession, store: str, output: str, schema: T.StructType) -> DataFrame:
+    """The live table: rows of closed windows, and those of a drain if the feed has not gone on since."""
+    counted = _stored(spark, f"{store}/state", f"batch long, {STATE_SCHEMA}").filter("emitted").select("attempt")
+    drained = _stored(spark, f"{store}/drained/batch={_last_batch(spark, store)}", DRAINED_SCHEMA).limit(1)
+    rows = _stored(spark, output, T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
+    return rows.join(counted.unionByName(drained), "attempt", "left_semi").select(*schema.names)
 
 
 def emit_closed_windows(
@@ -95,51 +119,52 @@ def emit_closed_windows(
     look_back: dt.timedelta = FEATURE_LOOKBACK,
     drain: bool = False,
     time_col: str = "datetime",
-    clock: str | None = None,
+    feeds: Sequence[str] = ("true",),
 ) -> DataFrame:
     """Runs the closed-window job over everything available now; returns all emitted rows.
 
     ``build`` turns stored event rows into result rows carrying a ``_close`` column.
-    ``clock`` (a SQL condition) picks the rows whose times drive the watermark;
-    by default every row does.
+    ``feeds`` has a SQL condition for the rows of each feed in ``events``. No window closes
+    before every feed has passed it, so a feed that falls silent holds the others back.
     """
 
-    def stored() -> DataFrame:
-        schema = T.StructType([*events.schema.fields, T.StructField(DAY, T.DateType())])
-        return spark.read.schema(schema).parquet(f"{store}/raw")
-
-    def emit(raw: DataFrame, before, mark, tag: str) -> None:
-        lo = (before or dt.datetime(1900, 1, 1)) - look_back
-        # The day bound prunes stored folders; the time bound is exact.
-        near = raw.filter((F.col(DAY) >= F.lit(lo.date())) & (F.col(time_col) >= ntz_literal(lo))).drop(DAY)
+    def emit(state: Row, mark: dt.datetime | None, attempt: str) -> None:
+        """Writes the windows that close after the state's watermark, up to ``mark`` if given."""
+        paths = [f"{store}/raw/attempt={r.attempt}" for r in state.recent]
+        near = spark.read.schema(events.schema).parquet(*paths).filter(F.col(time_col).isNotNull())
         window = F.lit(True)
         if mark is not None:
             near = near.filter(F.col(time_col) < ntz_literal(mark))
             window = F.col(CLOSE) <= ntz_literal(mark)
-        if before is not None:
-            window = window & (F.col(CLOSE) > ntz_literal(before))
-        build(near).filter(window).drop(CLOSE).write.mode("overwrite").parquet(f"{output}/batch={tag}")
-        done = mark or dt.datetime(9999, 12, 31)
-        spark.createDataFrame([(done.isoformat(sep=" "),)], "watermark string").select(
-            F.col("watermark").cast("timestamp_ntz")
-        ).write.mode("overwrite").parquet(
-            f"{store}/emitted/batch={tag}"
-        )
+        if state.watermark is not None:
+            near = near.filter(F.col(time_col) >= ntz_literal(state.watermark - look_back))
+            window = window & (F.col(CLOSE) > ntz_literal(state.watermark))
+        build(near).filter(window).drop(CLOSE).write.parquet(f"{output}/attempt={attempt}")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(DAY, F.to_date(time_col)).write.mode("overwrite").partitionBy(DAY).parquet(
-            f"{store}/raw/batch={batch_id}"
-        )
-        raw = stored()
-        timed = raw.filter(clock) if clock else raw
-        newest = timed.agg(F.max(time_col)).collect()[0][0]
-        if newest is None:
+        if _stored(spark, f"{store}/state/batch={batch_id}", STATE_SCHEMA).first():
             return
-        mark = newest - lateness
-        before = _emitted(spark, store)
-        if before is not None and mark <= before:
-            return
-        emit(raw, before, mark, str(batch_id))
+        state = _stored(spark, f"{store}/state/batch={batch_id - 1}", STATE_SCHEMA).first()
+        state = state or Row(watermark=None, newest=[None] * len(feeds), recent=[])
+        attempt = _new_attempt()
+        batch.write.parquet(f"{store}/raw/attempt={attempt}")
+        latest, *newest = (
+            spark.read.schema(events.schema)
+            .parquet(f"{store}/raw/attempt={attempt}")
+            .agg(F.max(time_col), *[F.max(F.when(F.expr(f), F.col(time_col))) for f in feeds])
+            .first()
+        )
+        newest = [max((t for t in pair if t is not None), default=None) for pair in zip(state.newest, newest)]
+        recent = [*state.recent, *([Row(attempt=attempt, latest=latest)] if latest else [])]
+        mark = None if None in newest else min(newest) - lateness
+        closes = mark is not None and (state.watermark is None or mark > state.watermark)
+        if closes:
+            emit(Row(watermark=state.watermark, recent=recent), mark, attempt)
+            recent = [r for r in recent if r.latest >= mark - look_back]
+        _record(
+            spark, f"{store}/state/batch={batch_id}", STATE_SCHEMA,
+            attempt, closes, mark if closes else state.watermark, newest, recent,
+        )
 
     q = (
         events.writeStream.foreachBatch(each_batch)
@@ -148,12 +173,15 @@ def emit_closed_windows(
         .start()
     )
     q.awaitTermination()
-    if drain:
-        try:
-            emit(stored(), _emitted(spark, store), None, "drain")
-        except AnalysisException:
-            pass
-    return spark.read.parquet(output).drop("batch")
+    last = _last_batch(spark, store)
+    if drain and last is not None and not _stored(spark, f"{store}/drained/batch={last}", DRAINED_SCHEMA).first():
+        state = _stored(spark, f"{store}/state/batch={last}", STATE_SCHEMA).first()
+        if state.recent:
+            attempt = _new_attempt()
+            emit(state, None, attempt)
+            _record(spark, f"{store}/drained/batch={last}", DRAINED_SCHEMA, attempt)
+    result = build(spark.createDataFrame([], events.schema)).drop(CLOSE).schema
+    return emitted_rows(spark, store, output, result)
 
 
 def bucket_statistics_builder(spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
@@ -197,15 +225,16 @@ def stream_features(
     lateness: dt.timedelta = DEFAULT_LATENESS,
     drain: bool = False,
     spec: FleetSpec = DEFAULT_SPEC,
+    feeds: Sequence[str] = ("is_reading", "not is_reading"),
 ) -> DataFrame:
     """Live 27-feature rows from readings and errors, appended when their bucket closes.
 
-    The watermark follows the readings: errors are sparse, and a bucket closes when
-    the readings have moved the allowed lateness past it.
+    A bucket closes when both readings and errors have moved the allowed lateness past
+    it. Where ``events`` has readings alone, pass ``feeds=("is_reading",)``.
     """
     return emit_closed_windows(
         spark, events, features_builder(maint, machines, spec), store, output, checkpoint,
-        lateness, FEATURE_LOOKBACK, drain, spec.time, clock="is_reading",
+        lateness, FEATURE_LOOKBACK, drain, spec.time, feeds,
     )
 
 
