@@ -77,6 +77,23 @@ def lost_failures(
     )
 
 
+def _labels(features: DataFrame, failures: DataFrame, spec: FleetSpec) -> DataFrame:
+    """Adds ``_label``: the label of each feature row and the time of the row it comes from."""
+    here = _with_failures_here(features, failures, spec)
+    ahead = (
+        Window.partitionBy(spec.key)
+        .orderBy(spec.time)
+        .rowsBetween(1, spec.horizon_steps)
+    )
+    own = F.transform("_here", lambda f: F.struct(f.alias("label"), F.col(spec.time).alias("at")))
+    none = F.struct(F.lit(spec.no_failure).alias("label"), F.lit(None).cast("timestamp_ntz").alias("at"))
+    labeled = here.withColumn(
+        "_ahead", F.first(F.when(F.size("_here") > 0, F.element_at(own, 1)), ignorenulls=True).over(ahead)
+    )
+    label = F.explode(F.when(F.size("_here") > 0, own).otherwise(F.array(F.coalesce("_ahead", none))))
+    return labeled.select(*features.columns, label.alias("_label"))
+
+
 def label_with_failures(
     features: DataFrame, failures: DataFrame, spec: FleetSpec = DEFAULT_SPEC
 ) -> DataFrame:
@@ -87,19 +104,15 @@ def label_with_failures(
     row, among the machine's next ``horizon_steps`` feature rows, that has a
     failure; otherwise ``none``. The horizon counts rows, not hours.
     """
-    here = _with_failures_here(features, failures, spec)
-    ahead = (
-        Window.partitionBy(spec.key)
-        .orderBy(spec.time)
-        .rowsBetween(1, spec.horizon_steps)
-    )
-    first_here = F.element_at(F.col("_here"), 1)
-    labeled = here.withColumn(
-        "_ahead", F.first(F.when(F.size("_here") > 0, first_here), ignorenulls=True).over(ahead)
-    )
-    label = F.explode(
-        F.when(F.size("_here") > 0, F.col("_here")).otherwise(
-            F.array(F.coalesce(F.col("_ahead"), F.lit(spec.no_failure)))
-        )
+    return _labels(features, failures, spec).select(*features.columns, F.col("_label.label").alias(spec.label))
+
+
+def warning_rows(
+    features: DataFrame, failures: DataFrame, spec: FleetSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """The feature rows that a failure labels, with that ``failure`` and its time ``failed_at``."""
+    return (
+        _labels(features, failures, spec)
+        .where("_label.at IS NOT NULL")
+        .select(*features.columns, F.col("_label.label").alias("failure"), F.col("_label.at").alias("failed_at"))
     )
-    return labeled.select(*features.columns, label.alias(spec.label))

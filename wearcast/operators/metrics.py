@@ -49,8 +49,9 @@ def served_prediction_truth(
     failures: DataFrame,
     spec: FleetSpec = DEFAULT_SPEC,
     horizon: dt.timedelta = dt.timedelta(hours=21),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Each distinct served prediction with the observed outcome.
+    """Each distinct served prediction with the observed outcome, and its columns ``keep``.
 
     ``truth`` is the failure of the same machine at or after the prediction time T
     and no later than T + horizon, the nearest one (alphabetically first on a tie),
@@ -61,7 +62,7 @@ def served_prediction_truth(
     # Both sides are partitioned on the machine key before their aggregates, so
     # the union below keeps that partitioning and the window needs no exchange.
     preds = (
-        predictions.select(spec.key, spec.time, "model_version", "predicted_failure")
+        predictions.select(spec.key, spec.time, "model_version", "predicted_failure", *keep)
         .repartition(spec.key)
         .dropDuplicates([spec.key, spec.time, "model_version"])
     )
@@ -96,6 +97,7 @@ def served_prediction_truth(
             F.when(F.col("_next").isNotNull() & within, F.col("_next.c"))
             .otherwise(F.lit(spec.no_failure))
             .alias("truth"),
+            *keep,
         )
     )
 

@@ -41,6 +41,30 @@ def with_global_position(
     )
 
 
+def running_totals(rows: DataFrame, group: str, value: str, counts: list[str]) -> DataFrame:
+    """Adds, for each count column c, ``c_before`` (its sum over the group's smaller values) and ``c_all``.
+
+    ``rows`` has one row per group and value. Works for groups of any size.
+    """
+    # Kept once computed: totals and running sums must see the same partitions.
+    ranged = materialize(rows.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id()))
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    local = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(group, "_pid").agg(*[F.sum(c).alias(c) for c in counts]).select(
+        group,
+        "_pid",
+        *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_{c}_off") for c in counts],
+        *[F.sum(c).over(Window.partitionBy(group)).alias(f"{c}_all") for c in counts],
+    )
+    # One row per group and partition: small by construction, so it is broadcast.
+    return (
+        ranged.select("*", *[F.coalesce(F.sum(c).over(local), F.lit(0)).alias(f"_{c}_run") for c in counts])
+        .join(F.broadcast(totals), [group, "_pid"])
+        .withColumns({f"{c}_before": F.col(f"_{c}_off") + F.col(f"_{c}_run") for c in counts})
+        .drop("_pid", *[f"_{c}_off" for c in counts], *[f"_{c}_run" for c in counts])
+    )
+
+
 def exact_quantiles(
     long: DataFrame, group: str, value: str, qs: list[float]
 ) -> DataFrame:
@@ -51,22 +75,7 @@ def exact_quantiles(
     """
     vals = long.filter(F.col(value).isNotNull())
     vc = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    # Kept once computed: counts and ranks must see the same partitions.
-    ranged = materialize(vc.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id()))
-    totals = ranged.groupBy(group, "_pid").agg(F.sum("_c").alias("_pc"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        group,
-        "_pid",
-        F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"),
-        F.sum("_pc").over(Window.partitionBy(group)).alias("_n"),
-    )
-    local = Window.partitionBy(group, "_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = (
-        ranged.withColumn("_run", F.coalesce(F.sum("_c").over(local), F.lit(0)))
-        .join(F.broadcast(offsets), [group, "_pid"])
-        .withColumn("_start", F.col("_off") + F.col("_run"))
-    )
+    ranks = running_totals(vc, group, value, ["_c"]).withColumnsRenamed({"_c_before": "_start", "_c_all": "_n"})
     aggs: list[Column] = [F.max("_n").alias("n")]
     for i, q in enumerate(qs):
         pos = F.lit(q) * (F.col("_n") - 1)
@@ -90,6 +99,26 @@ def exact_quantiles(
     )
 
 
+def distribution_distance(long: DataFrame, group: str, value: str, side: str) -> DataFrame:
+    """Largest difference between the value distributions of two sides, per group.
+
+    ``long`` has one row per observation; ``side`` is true for the second side. Returns
+    the rows and NULLs of each side, and ``distance``: the largest absolute difference
+    between the sides' shares of values at or below any x, NULL if a side has no value.
+    """
+    second, known = F.col(side), F.col(value).isNotNull()
+    counts = long.groupBy(group, value).agg(
+        F.count_if(~second & known).alias("a"), F.count_if(second & known).alias("b"),
+        F.count_if(~second & ~known).alias("a_nulls"), F.count_if(second & ~known).alias("b_nulls"),
+    )
+    a, b = [F.try_divide(F.col(f"{c}_before") + F.col(c), F.col(f"{c}_all")) for c in ("a", "b")]
+    return running_totals(counts, group, value, ["a", "b"]).groupBy(group).agg(
+        F.max("a_all").alias("a_rows"), F.sum("a_nulls").alias("a_nulls"),
+        F.max("b_all").alias("b_rows"), F.sum("b_nulls").alias("b_nulls"),
+        F.max(F.abs(a - b)).alias("distance"),
+    )
+
+
 def signals_long(df: DataFrame, signals: tuple[str, ...], value: str = "value") -> DataFrame:
     """One row per input row and signal: (signal, value), NaN turned into NULL."""
     return df.select(

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.operators import metrics
+from wearcast.operators import metrics, reliability
 from wearcast.session import work_dir
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC as SPEC
@@ -123,3 +123,21 @@ def monitor_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
         "false_alarms",
         "macro_f1",
     )
+
+
+def alarm_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures caught against false alarms at each alarm threshold, per model version."""
+    t = load_tables(spark, data_dir, ("predictions", "failures"))
+    return reliability.alarm_threshold_curve(t["predictions"], t["failures"])
+
+
+def failure_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How early the labels warn of each failure, and whether a served prediction did."""
+    t = load_tables(spark, data_dir, ("telemetry", "failures", "predictions"))
+    return reliability.failure_lead_time(t["telemetry"], t["failures"], t["predictions"])
+
+
+def maintenance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's machines expected to fail, most certain first."""
+    t = load_tables(spark, data_dir, ("predictions", "maint", "machines"))
+    return reliability.maintenance_worklist(t["predictions"], t["maint"], t["machines"])

@@ -10,16 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.operators import events, labels, profiling, splits, timeseries
+from wearcast.operators import events, labels, profiling, reliability, splits, timeseries
 from wearcast.plans import features
+from wearcast.plans.feature_job import TRAIN_CUTOFF, VALIDATE_CUTOFF
 from wearcast.session import materialize
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
-# Fixed cutoffs of the batch feature job's chronological split.
-TRAIN_CUTOFF = "2023-08-01 00:00:00"
-VALIDATE_CUTOFF = "2023-09-01 00:00:00"
-
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
     return load_tables(spark, data_dir, tuple(names))
@@ -213,3 +210,14 @@ def signal_matrix_long(spark: SparkSession, data_dir: str) -> DataFrame:
     hourly, ids = _matrix_inputs(spark, data_dir)
     return profiling.to_long(profiling.to_wide(hourly, "volt", ids), ids, "volt")
 
+
+def component_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each component lasts on each machine model, from the fleet's own history."""
+    t = _tables(spark, data_dir, "telemetry", "maint", "failures", "machines")
+    return reliability.component_survival(t["telemetry"], t["maint"], t["failures"], t["machines"])
+
+
+def feature_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly signal means and deviations per machine model, overall and before failures."""
+    t = _tables(spark, data_dir, "telemetry", "machines", "failures")
+    return reliability.feature_drift_by_month(t["telemetry"], t["machines"], t["failures"])
