@@ -167,10 +167,14 @@ class FailureModel:
     @staticmethod
     def load(spark: SparkSession, path: str, spec: FleetSpec = DEFAULT_SPEC) -> FailureModel:
         contract = json.loads(spark.read.text(f"{path}/contract").collect()[0][0])
-        prep = PipelineModel.load(f"{path}/prep")
-        trees = {
-            c: GBTClassificationModel.load(f"{path}/class_{i}") for i, c in enumerate(contract["classes"])
-        }
+        prep = PipelineModel.read().session(spark).load(f"{path}/prep")
+
+        def load_trees(i: int) -> GBTClassificationModel:
+            return GBTClassificationModel.read().session(spark).load(f"{path}/class_{i}")
+
+        # Each load is a few small jobs that mostly wait, so the classes load side by side.
+        with ThreadPoolExecutor(max_workers=len(contract["classes"])) as pool:
+            trees = dict(zip(contract["classes"], pool.map(load_trees, range(len(contract["classes"])))))
         return FailureModel(
             contract["classes"], contract["feature_order"], contract["vocabulary"], prep, trees,
             contract.get("params", {}), spec,

@@ -74,8 +74,14 @@ def write_splits(df: DataFrame, out_dir: str, spec: FleetSpec = DEFAULT_SPEC) ->
     )
 
 
-def read_splits(spark: SparkSession, out_dir: str, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
-    return spark.read.options(**READ_OPTIONS).schema(split_schema(spec)).csv(out_dir)
+def read_splits(
+    spark: SparkSession, out_dir: str, spec: FleetSpec = DEFAULT_SPEC, single_precision: bool = False
+) -> DataFrame:
+    """The written rows; ``single_precision`` holds their fractional features as 4-byte floats."""
+    rows = spark.read.options(**READ_OPTIONS).schema(split_schema(spec)).csv(out_dir)
+    if single_precision:
+        rows = rows.withColumns({f.name: F.col(f.name).cast("float") for f in rows.schema if f.dataType == T.DoubleType()})
+    return rows
 
 
 def split_counts(df: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:

@@ -11,12 +11,14 @@ from __future__ import annotations
 import dataclasses
 import hashlib
 import json
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wearcast.functions.columns import ntz_literal
 from wearcast.operators import metrics, model as M, splits
 from wearcast.operators.model import BoostParams, FailureModel
 from wearcast.plans import feature_job, scoring, tables
@@ -29,6 +31,8 @@ JOB_PARAMS = BoostParams(max_iter=300, step_size=0.05, max_depth=6, feature_subs
 # Early stopping: at most 4000 rounds at rate 0.03, up to 63 leaves, unweighted, the
 # machine model as a category, patience 100.
 EARLY_STOP = {"max_rounds": 4000, "patience": 100, "params": M.EARLY_STOP_PARAMS}
+#: Train and validate cutoffs of the model in service and of the one with a month more of data.
+RETRAINING = {"current": ("2023-08-01 00:00:00", "2023-09-01 00:00:00"), "candidate": ("2023-09-01 00:00:00", "2023-10-01 00:00:00")}
 PROBA = [f"proba_{c}" for c in SPEC.classes]
 
 
@@ -43,6 +47,21 @@ def _model_path(spark: SparkSession, data_dir: str, params: BoostParams) -> str:
     return work_dir(spark, f"models/{key}")
 
 
+def train_on_splits(split_rows: DataFrame, path: str, params: BoostParams = JOB_PARAMS) -> None:
+    """Fits the classifier on the train rows and saves it below ``path``, replacing a model there.
+
+    ``split_rows`` may come from any folder that :func:`feature_job.read_splits` reads. The
+    fitted model's scores of the test rows are kept beside it, so a later application can
+    check that the model it loads still gives them.
+    """
+    model = M.fit_failure_classifier(split_rows.filter(F.col("split") == "train"), params)
+    test = split_rows.filter(F.col("split") == "test")
+    model.transform(test).select(SPEC.key, SPEC.time, SPEC.label, "predicted_failure", *PROBA).write.mode("overwrite").parquet(
+        f"{path}/fitted_scores"
+    )
+    model.save(path)
+
+
 def trained_model(spark: SparkSession, data_dir: str, params: BoostParams = JOB_PARAMS) -> tuple[FailureModel, str]:
     """The model trained on the train split of ``data_dir``; fitted once, then loaded."""
     path = _model_path(spark, data_dir, params)
@@ -50,9 +69,7 @@ def trained_model(spark: SparkSession, data_dir: str, params: BoostParams = JOB_
         return FailureModel.load(spark, path), path
     except AnalysisException:
         pass
-    train = split_features(spark, data_dir).filter(F.col("split") == "train")
-    model = M.fit_failure_classifier(train, params)
-    model.save(path)
+    train_on_splits(split_features(spark, data_dir), path, params)
     return FailureModel.load(spark, path), path
 
 
@@ -108,21 +125,22 @@ def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores the test rows before and after saving and reloading the model in a new session."""
-    model, path = trained_model(spark, data_dir)
+    """Compares the fitted model's scores of the test rows with those of the saved model in a new session."""
+    _, path = trained_model(spark, data_dir)
+    reloaded = FailureModel.load(spark.newSession(), path)
+    if reloaded.feature_order != list(SPEC.feature_names):
+        raise AssertionError("the saved feature order differs from the one trained with")
+    keys = [SPEC.key, SPEC.time, SPEC.label]
+    scores = F.struct("predicted_failure", *PROBA)
+    before = spark.read.parquet(f"{path}/fitted_scores").select(*keys, scores.alias("_before"))
     test = split_features(spark, data_dir).filter(F.col("split") == "test")
-    test = materialize(test)
-    before = model.transform(test).select(SPEC.key, SPEC.time, SPEC.label, F.col("predicted_failure").alias("before"), *[F.col(p).alias(f"b_{p}") for p in PROBA])
-    fresh = spark.newSession()
-    reloaded = FailureModel.load(fresh, path)
-    if reloaded.feature_order != model.feature_order:
-        raise AssertionError("reloaded feature order differs from the saved one")
-    after = reloaded.transform(test).select(SPEC.key, SPEC.time, SPEC.label, F.col("predicted_failure").alias("after"), *[F.col(p).alias(f"a_{p}") for p in PROBA])
-    joined = before.join(after, [SPEC.key, SPEC.time, SPEC.label])
-    same = F.col("before") == F.col("after")
-    for p in PROBA:
-        same = same & (F.col(f"b_{p}") == F.col(f"a_{p}"))
-    return joined.select(SPEC.key, SPEC.time, SPEC.label, "before", "after", same.alias("same"))
+    after = reloaded.transform(test).select(*keys, scores.alias("_after"))
+    return before.join(after, keys).select(
+        *keys,
+        F.col("_before.predicted_failure").alias("before"),
+        F.col("_after.predicted_failure").alias("after"),
+        (F.col("_before") == F.col("_after")).alias("same"),
+    )
 
 
 def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,6 +266,52 @@ def train_failure_classifier(spark: SparkSession, data_dir: str, context: dict |
     return summary.select("split", "rows", "accuracy", "macro_precision", "macro_recall", "macro_f1")
 
 
+def retrain_and_approve(
+    spark: SparkSession,
+    data_dir: str,
+    folder: str | None = None,
+    cutoffs: dict[str, tuple[str, str]] = RETRAINING,
+    params: BoostParams = JOB_PARAMS,
+    single_precision: bool = False,
+) -> DataFrame:
+    """Trains one model per entry of ``cutoffs`` and approves the best on rows that none has seen.
+
+    The test rows are those from the latest validate cutoff on. Each model is saved as
+    ``<folder>/<name>/model`` with the split rows it was trained on beside it, and the
+    returned table as ``<folder>/approval``. The highest macro F1 wins, the first entry on a
+    tie. A model without train rows isn't fitted and has no metrics, as none has without
+    test rows.
+    """
+    folder = folder or work_dir(spark, f"retraining/{uuid.uuid4().hex}")
+    labeled = materialize(tables.labeled_features(spark, data_dir))
+    test = labeled.filter(F.col(SPEC.time) >= ntz_literal(max(until for _, until in cutoffs.values())))
+    test_rows = test.count()
+
+    def evaluate(name: str) -> tuple:
+        feature_job.write_splits(splits.assign_split(labeled, *cutoffs[name]), f"{folder}/{name}/splits")
+        rows = feature_job.read_splits(spark, f"{folder}/{name}/splits", single_precision=single_precision)
+        train_rows = rows.filter(F.col("split") == "train").count()
+        accuracy = macro_f1 = None
+        if train_rows:
+            train_on_splits(rows, f"{folder}/{name}/model", params)
+            scored = FailureModel.load(spark, f"{folder}/{name}/model").transform(test).withColumn("model", F.lit(name))
+            counts = metrics.confusion_counts(scored, ["model"], SPEC.label, "predicted_failure")
+            for row in metrics.multiclass_summary(counts, ["model"], list(SPEC.classes)).collect():
+                accuracy, macro_f1 = row["accuracy"], row["macro_f1"]
+        return name, cutoffs[name][0], train_rows, test_rows, accuracy, macro_f1
+
+    # The fits are chains of small jobs, so the models are trained side by side.
+    with ThreadPoolExecutor(max_workers=len(cutoffs)) as pool:
+        found = list(pool.map(evaluate, cutoffs))
+    best = max(found, key=lambda row: -1.0 if row[-1] is None else row[-1])[0]
+    result = spark.createDataFrame(
+        [(*row, row[0] == best) for row in found],
+        "model string, trained_before string, train_rows long, test_rows long, accuracy double, macro_f1 double, approved boolean",
+    ).withColumn("trained_before", F.to_date("trained_before"))
+    result.coalesce(1).write.mode("overwrite").json(f"{folder}/approval")
+    return result
+
+
 def _digest(data_dir: str) -> str:
     return hashlib.sha1(data_dir.encode()).hexdigest()[:12]
 
