@@ -40,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Adds the shard of each document, and its slot there."""
-    return sharding.assign_shards(docs)
+    """Adds the shard of each document, and its slot there: documents read from files keep the order they were written in."""
+    return sharding.assign_shards(docs, order=sharding.written_order() if docs.inputFiles() else None)
 
 
 STAGES = [

@@ -37,6 +37,10 @@ def test_stages_do_their_work_on_what_the_one_before_left(spark, tmp_path):
     assert left[3] == left[4] and 0.5 < len(left[3]) / len(clean) <= 1
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "n_hit", "shard", "slot"]
     assert corpus_pipeline.run(spark, folder).count() == docs.count()
+    mixed = [r["doc_id"] for r in spark.read.parquet(f"{folder}/mixing").orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    for shard in range(8):
+        rest = iter(mixed)
+        assert all(r["doc_id"] in rest for r in docs.where(F.col("shard") == shard).orderBy("slot").collect())
 
     empty = spark.createDataFrame([], SCHEMA)
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "", None, None, None), (1, "", None, None, None)], SCHEMA)

@@ -82,6 +82,24 @@ def test_shards_are_even_gapless_and_stable(spark):
     assert sharding.document_shards(documents.limit(0)).count() == 0
 
 
+def test_slots_follow_the_written_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "BLOCK_BITS", 5)
+    # Each document comes three times, far apart.
+    rows = spark.range(0, 3000, 1, 4).select((F.col("id") % 1000).alias("doc_id"), F.lit("x").alias("text"), F.col("id").alias("due"))
+    rows.write.parquet(f"{tmp_path}/rows")
+    rows = spark.read.parquet(f"{tmp_path}/rows")
+    by_ring = Counter((r["doc_id"], r["shard"]) for r in sharding.assign_shards(rows).collect())
+    found = sharding.assign_shards(rows, order=sharding.written_order())
+    assert found.columns == ["doc_id", "text", "due", "shard", "slot"]
+    found = sorted(found.collect(), key=lambda r: (r["shard"], r["slot"]))
+    assert sorted(r["due"] for r in found) == list(range(3000))
+    for shard in range(8):
+        own = [r for r in found if r["shard"] == shard]
+        assert [r["slot"] for r in own] == list(range(375))
+        assert [r["due"] for r in own] == sorted(r["due"] for r in own)
+    assert Counter((r["doc_id"], r["shard"]) for r in found) == by_ring
+
+
 def test_ring_overflow_continues_clockwise():
     counts = dict.fromkeys(range(256), 0) | {10: 900, 11: 100}
     parts = sharding.fill_ring(counts, 4, 16, 8)

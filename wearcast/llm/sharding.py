@@ -6,7 +6,8 @@ continue clockwise to the next shard with room. So shard sizes differ by one row
 most, while most rows keep their shard when rows or shards are added.
 
 Only the numbers of rows in equal cells of the ring go through the driver. Rows are
-ranked within their cell, so no task gets more than a cell.
+ranked within their cell, so no task gets more than a cell. Slots can follow an order of
+the rows: it comes in blocks, and a task numbers the rows of a shard within a block.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from wearcast.session import materialize
 ROWS_PER_CELL, LEAST_BITS, MOST_BITS = 500, 8, 20
 #: Up to this many parts of cells (of 40 bytes) the table of parts is broadcast.
 BROADCAST_PARTS = 1 << 16
+#: Rows of a file in a block of the order in which they were written: this power of two.
+BLOCK_BITS = 14
 
 
 def _ring(n_shards: int, virtual_nodes: int, bits: int) -> list[tuple[int, int]]:
@@ -62,16 +65,37 @@ def fill_ring(counts: Mapping[int, int], n_shards: int, virtual_nodes: int, bits
     return parts
 
 
-def assign_shards(rows: DataFrame, n_shards: int = 8, place: Column | None = None, virtual_nodes: int = 128) -> DataFrame:
+def written_order() -> tuple[Column, Column]:
+    """The order in which rows read from Parquet were written: the block, and the row's place there.
+
+    Spark numbers the files of a table in the order of its partitions, with five digits or more.
+    """
+    name, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    return F.struct(F.length(F.regexp_extract(name, r"^part-(\d+)", 1)).alias("digits"), name.alias("file"), F.shiftright(row, BLOCK_BITS).alias("part")), row
+
+
+def _number_in_order(rows: DataFrame) -> DataFrame:
+    """Sets ``slot`` by _block and _row: the shard's rows in earlier blocks, then those within the block."""
+    blocks = rows.groupBy("shard", "_block").agg(F.count("*").alias("_n"))
+    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("shard", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_row")) - 1
+    return rows.withColumn("_within", within).join(blocks, ["shard", "_block"]).withColumn("slot", F.col("_before") + F.col("_within"))
+
+
+def assign_shards(rows: DataFrame, n_shards: int = 8, place: Column | None = None, virtual_nodes: int = 128, order: tuple[Column, Column] | None = None) -> DataFrame:
     """Adds ``shard`` (from 0) and ``slot`` (from 0 without gaps within a shard).
 
     ``place``: a 64-bit hash of what identifies a row, by default of doc_id and text.
-    Rows with equal hashes are neighbours on the ring; which of them gets which slot is
-    left open. Nulls hash like any value, and an empty table gives an empty result.
-    Columns named shard or slot are replaced.
+    ``order``: the block of each row and its place there, both sortable and together
+    unique; slots then follow that order. Without it they follow the ring, and which of
+    several rows with equal hashes gets which slot is left open. Nulls hash like any value,
+    and an empty table gives an empty result. Columns named shard or slot are replaced.
     """
     spark = rows.sparkSession
-    rows = rows.drop("shard", "slot").withColumn("_place", F.xxhash64("doc_id", "text") if place is None else place)
+    columns = [c for c in rows.columns if c not in ("shard", "slot")]
+    ordered = dict(zip(("_block", "_row"), order or (), strict=False))
+    rows = rows.select(*columns, *[c.alias(n) for n, c in ordered.items()], (F.xxhash64("doc_id", "text") if place is None else place).alias("_place"))
     n = rows.count()
     bits = min(MOST_BITS, max(LEAST_BITS, (n // ROWS_PER_CELL).bit_length()))
     rows = rows.withColumn("_cell", F.shiftrightunsigned("_place", 64 - bits))
@@ -82,14 +106,14 @@ def assign_shards(rows: DataFrame, n_shards: int = 8, place: Column | None = Non
     table = table.withColumn("shard", F.col("shard").cast("int"))
     if len(parts) <= BROADCAST_PARTS:
         table = F.broadcast(table)
-    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("_place", "doc_id")) - 1)
+    ranked = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("_cell").orderBy("_place", "doc_id", *ordered)) - 1)
     held = (F.col("_rank") >= F.col("_low")) & (F.col("_rank") < F.col("_high"))
-    return (
-        ranked.join(table, "_cell")
-        .where(held)
-        .withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_low"))
-        .drop("_place", "_rank", *[x for x in names if x != "shard"])
-    )
+    dealt = ranked.join(table, "_cell").where(held)
+    if order:
+        dealt = _number_in_order(dealt.select(*columns, "shard", *ordered))
+    else:
+        dealt = dealt.withColumn("slot", F.col("_slot") + F.col("_rank") - F.col("_low"))
+    return dealt.select(*columns, "shard", "slot")
 
 
 def document_shards(documents: DataFrame, n_shards: int = 8) -> DataFrame:
