@@ -26,7 +26,11 @@ def test_urls(spark):
         ("http://cheap-cheap.example.org/", "cheap-cheap.example.org", "/", None, "allow"),
         ("http://essex.org/winning/pillsbury", "essex.org", "/winning/pillsbury", None, "allow"),
         ("http://my.casino.org#/x", "my.casino.org", "", None, "block"),
-        ("casino.org/x", "", "", None, "allow"),
+        ("casino.org/x", "", "", None, "block"),
+        ("example.org/x", "", "", None, "allow"),
+        ("https://a.example.org/search?q=hentai+porn", "a.example.org", "/search", None, "block"),
+        ("https://a.example.org/free#poker", "a.example.org", "/free", None, "block"),
+        ("https://a.example.org/?q=essex", "a.example.org", "/", None, "allow"),
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
     ]

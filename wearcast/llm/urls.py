@@ -97,9 +97,9 @@ class UrlFilter:
         strict = sum(is_strict for is_strict, _ in seen)
         return strict, len(seen) - strict
 
-    def judge(self, host: str, path: str) -> tuple[str | None, str, int, int]:
+    def judge(self, url: str, host: str, path: str) -> tuple[str | None, str, int, int]:
         rule = self.fitting_rule(host, path)
-        strict, soft = self.terms_in(host + path)
+        strict, soft = self.terms_in(url)
         rejected = strict > 0 or soft >= self.soft_limit
         return rule and rule.name, rule.verdict if rule else "block" if rejected else "allow", strict, soft
 
@@ -120,17 +120,18 @@ def judge_urls(pages: DataFrame, url_filter: UrlFilter, url: str = "url", keep:
     """A row for each page: ``keep``, host, path, rule, verdict, strict_terms, soft_terms.
 
     verdict is ``allow`` or ``block``; rule is null where the terms decided. Repeated
-    pages get a row each. A null, empty or scheme-less url has nothing to object to and
-    is allowed. Rows are judged alone, so there is no shuffle, and no other column is read.
+    pages get a row each. Terms are searched in the whole url as it is written, with its
+    query and fragment, and also if it has no ``://`` and so no host for the rules. A null
+    or empty url is allowed. Rows are judged alone, so there is no shuffle, and no other column is read.
     """
     host, path = host_and_path(F.col(url))
     keep = list(keep)
 
     @F.pandas_udf("rule string, verdict string, strict_terms int, soft_terms int")
-    def judged(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for hosts, paths in batches:
-            rows = [url_filter.judge(h, p) for h, p in zip(hosts, paths, strict=True)]
+    def judged(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        for parts in batches:
+            rows = [url_filter.judge(*page) for page in zip(*parts, strict=True)]
             yield pd.DataFrame(rows, columns=["rule", "verdict", "strict_terms", "soft_terms"])
 
-    parts = pages.select(*keep, host.alias("host"), path.alias("path"))
-    return parts.withColumn("_judged", judged("host", "path")).select(*keep, "host", "path", "_judged.*")
+    parts = pages.select(*keep, F.coalesce(F.col(url), F.lit("")).alias("_url"), host.alias("host"), path.alias("path"))
+    return parts.withColumn("_judged", judged("_url", "host", "path")).select(*keep, "host", "path", "_judged.*")
