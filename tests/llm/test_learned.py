@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from wearcast.llm import language, personal_data, quality
@@ -36,6 +37,15 @@ def test_quality_rules_separate_held_out_junk(spark):
     assert quality.document_quality(documents.limit(0), marks).count() == 0
 
 
+def test_labelled_texts_are_read_by_all_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "materialize", lambda rows: rows)
+    monkeypatch.setattr(quality, "fit_rules", lambda rows: rows)
+    by_task = F.udf(lambda _: "x" * (1 + TaskContext.get().partitionId()))
+    documents = spark.range(0, 200, 1, 20).select(F.col("id").alias("doc_id"), by_task("id").alias("text"))
+    labels = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    assert quality.train(documents, labels, F.lit(True)).select("characters").distinct().count() == 20
+
+
 def test_a_rule_is_a_conjunction_of_bounds(spark):
     rule = quality.Rule(()).narrowed("a", 1, float("inf")).narrowed("a", float("-inf"), 3).narrowed("b", 0, float("inf"))
     table = spark.createDataFrame([(1.0, 1.0), (2.0, 1.0), (3.0, 0.0), (3.0, 0.5), (3.5, 1.0)], "a double, b double")

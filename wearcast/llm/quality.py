@@ -121,7 +121,8 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column, text: str
     # By hash, so that reruns take the same rows. Their number is bounded, so they can be sent to all tasks.
     known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 20)) < int(share * (1 << 20)))
     rows = documents.select("doc_id", F.col(text).alias("_text")).join(F.broadcast(known), "doc_id")
-    return fit_rules(materialize(rows.select("label", *[c.alias(n) for n, c in statistics(F.col("_text")).items()]).coalesce(8)))
+    # A shuffle of the figures alone, so that reading the texts keeps all its tasks.
+    return fit_rules(materialize(rows.select("label", *[c.alias(n) for n, c in statistics(F.col("_text")).items()]).repartition(8)))
 
 
 def score_quality(documents: DataFrame, rules: RuleEnsemble, text: str = "text", score: str = "score") -> DataFrame:
