@@ -67,6 +67,22 @@ def test_languages_of_held_out_rows(spark):
     assert language.document_languages(documents.limit(0)).count() == 0
 
 
+def test_copies_count_once_in_the_samples(spark, monkeypatch):
+    # Texts and numbers are made up for the test.
+    pick = random.Random(6)
+    texts = [(prose(pick, "de") + f" {1000 + i}", "de") for i in range(5)] * 40 + [(prose(pick), "en") for _ in range(15)]
+    documents, learned = spark.createDataFrame(texts, "text string, lang string"), []
+    monkeypatch.setattr(language, "SAMPLE_PER_LANGUAGE", 20)
+    fit = language.fit_leader
+    monkeypatch.setattr(language, "fit_leader", lambda rows, labels, n: learned.extend(labels) or fit(rows, labels, n))
+    assert language.train(documents, F.lit(True)).languages == ["de", "en"]
+    assert (learned.count(0), learned.count(1)) == (4, 12)
+    monkeypatch.setattr(personal_data, "SAMPLE_DOCUMENTS", 20)
+    monkeypatch.setattr(personal_data, "train_tagger", lambda windows, tags: sorted(windows))
+    found = personal_data.learn_from(documents, F.col("text"))
+    assert found and found == personal_data.learn_from(documents.distinct(), F.col("text"))
+
+
 def test_document_frequencies_cover_all_rows(spark):
     texts = ["ab", "ab ab", "cd", None]
     idf = language._idf(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))

@@ -122,14 +122,15 @@ def _idf(texts: DataFrame) -> np.ndarray:
 def train(documents: DataFrame, may_learn: Column, text: str = "text", language: str = "lang") -> LanguageModel | None:
     """Learns from the rows where ``may_learn`` holds and that have a text and a language; None without such rows."""
     rows = documents.where(may_learn).select(F.col(text).cast("string").alias("text"), F.col(language).cast("string").alias("lang")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    # Different texts, so that copies neither use up a language's share nor push others out.
+    sizes = {r["lang"]: r["count"] for r in rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     idf = _idf(rows.select("text"))
     languages = sorted(sizes)
     # By hash, so that reruns take the same rows.
     share = F.coalesce(*[F.when(F.col("lang") == x, min(1.0, SAMPLE_PER_LANGUAGE / sizes[x])) for x in languages])
-    some = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20))
+    some = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["lang", "text"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

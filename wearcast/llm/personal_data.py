@@ -173,10 +173,10 @@ def train_tagger(windows: list[str], tags: list[list[int]], steps: int = 250, co
 
 
 def learn_from(documents: DataFrame, text: Column) -> Tagger | None:
-    """Trains on windows of about SAMPLE_DOCUMENTS texts with digits at most, chosen by hash, so that reruns agree."""
+    """Trains on windows of about SAMPLE_DOCUMENTS different texts with digits at most, chosen by hash, so that reruns agree."""
     rows = documents.select(text.alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.select(F.xxhash64("text")).distinct().count()))
+    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).distinct()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
