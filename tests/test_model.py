@@ -5,10 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from wearcast.operators import metrics, model as M
+from wearcast.operators import boosting, metrics, model as M
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
 
@@ -88,8 +89,8 @@ def test_scoring_ignores_row_order_and_partitioning(fitted, planted):
 
 
 def test_early_stopping_patience_rule():
-    assert M._patience_best([5, 4, 3, 3.5, 3.6, 3.7], patience=3) == (3, True)
-    assert M._patience_best([5, 4, 3, 2], patience=3) == (4, False)
+    assert boosting.patience_best([5, 4, 3, 3.5, 3.6, 3.7], patience=3) == (3, True)
+    assert boosting.patience_best([5, 4, 3, 2], patience=3) == (4, False)
 
 
 def test_label_encoding_round_trip(spark):
@@ -123,18 +124,67 @@ def test_early_stopping_reports_rounds_by_the_laws(planted):
     model, best, losses = M.fit_with_early_stopping(train, val, params, max_rounds=12, patience=3)
     assert 1 <= best <= 12 and len(losses) <= min(best + 3, 12)
     assert losses[best - 1] == min(losses) and losses.index(min(losses)) == best - 1
-    assert model.params["best_rounds"] == best and all(len(m.trees) == best for m in model.trees.values())
+    assert model.params["best_rounds"] == best == model.ensemble.rounds
     assert model.vector_names[0] == "model"
 
 
-def test_a_cut_ensemble_equals_a_shorter_fit(spark, tmp_path):
-    from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.sql import functions as F
-
-    rows = spark.range(400).select((F.col("id") % 7 > 2).cast("double").alias("label"), array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 5).cast("double"))).alias("features"))
-    fit = lambda rounds: GBTClassifier(maxIter=rounds, maxDepth=2, seed=3, subsamplingRate=0.7).fit(rows)
-    cut = M._first_rounds(fit(6), 3)
-    cut.write().save(f"{tmp_path}/cut")
-    scores = lambda m: [r["probability"] for r in m.transform(rows).collect()]
-    assert cut.getNumTrees == 3 and scores(cut) == scores(fit(3)) == scores(GBTClassificationModel.load(f"{tmp_path}/cut"))
+def _made_up_rows(n: int, seed: int):
+    rng = np.random.default_rng(seed)
+    x = rng.normal(size=(n, 4)).round(2)
+    x[::17, 2] = -np.inf
+    return x, (x[:, 0] > 0.5).astype(int) + (x[:, 1] > 1), np.ones(n)
+
+
+def test_a_fit_that_goes_on_equals_one_made_at_once():
+    params = boosting.BoostParams(max_depth=3, step_size=0.3)
+    x, label, weight = _made_up_rows(600, 1)
+    once = boosting.grow_rounds(x, label, weight, 3, None, 9, params, 0)
+    begun = boosting.grow_rounds(x, label, weight, 3, None, 4, params, 0)
+    both = begun.then(boosting.grow_rounds(x, label, weight, 3, begun, 5, params, 0))
+    assert all(np.array_equal(a, b) for a, b in zip(once.parts(), both.parts(), strict=True))
+    assert all(np.array_equal(a, b) for a, b in zip(once.first(4).parts(), begun.parts(), strict=True))
+
+
+def test_first_split_is_the_best_of_all_splits():
+    """Tries every value of every feature by hand."""
+    params = boosting.BoostParams(max_depth=1, feature_subset="all", max_bins=5000, min_instances_per_node=5, l2=2.0)
+    x, label, weight = _made_up_rows(150, 2)
+    tree = boosting.grow_rounds(x, label, weight, 3, None, 1, params, 0)
+    share = np.bincount(label) / len(label)
+    worth = lambda slope, curve: slope.sum() ** 2 / (curve.sum() + 2.0)
+    for k in range(3):
+        slope, curve = share[k] - (label == k), np.full(len(label), share[k] * (1 - share[k]) * 1.5)
+        gains = {}
+        for f in range(4):
+            for value in np.unique(x[:, f])[:-1]:
+                left = x[:, f] <= value
+                if min(left.sum(), (~left).sum()) >= 5:
+                    gains[f, value] = worth(slope[left], curve[left]) + worth(slope[~left], curve[~left]) - worth(slope, curve)
+        assert tree.gain[1, 0, k, 0] == pytest.approx(max(gains.values()))
+        f, threshold = tree.feature[1, 0, k, 0], tree.threshold[1, 0, k, 0]
+        left = x[:, f] <= threshold
+        assert gains[f, x[left, f].max()] == pytest.approx(max(gains.values()))
+        assert tree.value[1, 0, k].tolist() == pytest.approx([-0.05 * slope[part].sum() / (curve[part].sum() + 2.0) for part in (left, ~left)])
+
+
+def test_committees_cover_all_rows_or_a_sample_of_the_stated_size(spark):
+    x, label, _ = _made_up_rows(3000, 3)
+    rows = [(f, int(k), 1.0, [float(v) for v in r]) for f in (0, 1) for k, r in zip(label, np.where(np.isinf(x), np.nan, x), strict=True)]
+    train = spark.createDataFrame(rows, "fit int, label int, weight double, features array<double>")
+    params = {0: boosting.BoostParams(max_iter=12, step_size=0.3, max_depth=3, member_rows=800), 1: boosting.BoostParams(max_iter=12, step_size=0.3, max_depth=3, member_rows=500, most_members=2)}
+    fits = boosting.boost(train, 3, params, train.where("fit = 0"), patience=3)
+    assert fits[0].ensemble.feature.shape[1] == 4 and fits[1].ensemble.feature.shape[1] == 2
+    assert len(fits[0].losses) == 12 and fits[1].losses == [] and fits[1].best == 12
+    chance = boosting.probabilities(fits[0].ensemble.scores(x))
+    assert fits[0].losses[-1] == pytest.approx(-np.log(chance[label, np.arange(len(label))]).mean())
+    for fit in fits.values():
+        assert (fit.ensemble.scores(x).argmax(axis=0) == label).mean() > 0.95
+
+
+def test_comparing_settings_uses_later_rows_only(planted):
+    from wearcast.plans import training
+
+    settings = {"few rounds": M.BoostParams(max_iter=1, step_size=0.01), "useful": M.BoostParams(max_iter=8, step_size=0.3)}
+    found = {r["settings"]: r for r in training.compare_settings(planted, settings).collect()}
+    assert found["useful"]["macro_f1"] > found["few rounds"]["macro_f1"] and found["useful"]["rows"] == found["few rounds"]["rows"]
+    assert 0.45 * planted.count() < found["useful"]["rows"] < 0.55 * planted.count()

@@ -1,33 +1,27 @@
 """Failure classifier: encoding, balanced weights, boosted trees, scoring, persistence.
 
-MLlib's gradient-boosted trees are binary, so the multiclass classifier is one
-binary model per class (that class against the rest), each trained with the
-balanced class weights, and the per-class probabilities are normalised to sum to
-one. Encoding (one-hot machine model first, numeric features after, missing values
-imputed from the training set) is an MLlib ``PipelineModel`` saved with the trees,
-together with the ordered feature contract, so scoring is a pure row-wise
-``transform`` with no driver round trip.
+The trees are those of :mod:`wearcast.operators.boosting`. Their input is one array of numbers:
+a 0/1 entry for each machine model seen in training, then the numeric features, with missing
+values filled from the training rows. Encoding is a column expression, so scoring a row needs
+nothing but that row, and the fitted model is saved with its encoding and feature order.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from dataclasses import asdict, dataclass, field, replace
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wearcast.operators import boosting
+from wearcast.operators.boosting import BoostParams, Ensemble
 from wearcast.session import materialize
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
 FEATURES = "features"
-WEIGHT = "_weight"
-
 
 def _session() -> SparkSession:
     # The active session is per thread; fits started from worker threads share the
@@ -75,22 +69,22 @@ def feature_vector(
 
 
 @dataclass
-class BoostParams:
-    """Boosting settings; the defaults are the production model's."""
-
-    max_iter: int = 300
-    step_size: float = 0.05
-    max_depth: int = 6
-    subsampling_rate: float = 1.0
-    feature_subset: str = "0.8"
-    max_bins: int = 32
-    seed: int = 42
-    balanced: bool = True
-    # Use the machine model as one categorical feature instead of one-hot columns.
-    categorical: bool = False
-    # Fewest rows in a leaf (LightGBM's default minimum of 20 per leaf); without it
-    # deep trees memorise the few failure rows of the training machines.
-    min_instances_per_node: int = 20
+class Encoding:
+    """How feature columns become numbers; learned from one fit's training rows."""
+
+    vocabulary: list[str]
+    #: What a missing numeric feature counts as.
+    fill: dict[str, float]
+
+    def column(self, spec: FleetSpec) -> Column:
+        return encoded(F.array(*map(F.lit, self.vocabulary)).cast("array<string>"), F.array(*[F.lit(self.fill[c]) for c in spec.numeric_features]), spec)
+
+
+def encoded(vocabulary: Column, fill: Column, spec: FleetSpec = DEFAULT_SPEC) -> Column:
+    """The features as one array: an entry for each known machine model, then the numbers with ``fill`` where missing."""
+    onehot = F.transform(vocabulary, lambda v: F.coalesce((F.col("model") == v).cast("double"), F.lit(0.0)))
+    nums = F.array(*[F.nanvl(F.col(c).cast("double"), F.lit(None)) for c in spec.numeric_features])
+    return F.concat(onehot, F.zip_with(nums, fill, lambda x, other: F.coalesce(x, other)))
 
 
 @dataclass
@@ -99,38 +93,31 @@ class FailureModel:
 
     classes: list[str]
     feature_order: list[str]
-    vocabulary: list[str]
-    prep: PipelineModel
-    trees: dict[str, GBTClassificationModel]
+    encoding: Encoding
+    ensemble: Ensemble
     params: dict = field(default_factory=dict)
     spec: FleetSpec = DEFAULT_SPEC
 
     @property
     def vector_names(self) -> list[str]:
-        """Names of the assembled vector's slots: model indicators (or the model
-        category), then numerics."""
-        if self.params.get("categorical"):
-            return ["model"] + list(self.spec.numeric_features)
-        return [f"model_{v}" for v in self.vocabulary] + list(self.spec.numeric_features)
+        """What each entry of the feature array is called; a category's entries share its name."""
+        indicators = ["model" if self.params.get("categorical") else f"model_{v}" for v in self.encoding.vocabulary]
+        return indicators + list(self.spec.numeric_features)
 
     def transform(self, df: DataFrame, output_classes: list[str] | None = None) -> DataFrame:
         """Adds ``predicted_failure`` and one ``proba_<class>`` per class; rows are scored alone."""
         out_classes = output_classes or list(self.spec.classes)
-        prepared = self.prep.transform(df)
-        raw_cols = []
-        for i, c in enumerate(self.classes):
-            m = self.trees[c]
-            prepared = m.transform(prepared)
-            raw_cols.append(f"_p{i}")
-            prepared = prepared.withColumn(f"_p{i}", vector_to_array(f"_prob{i}")[1]).drop(
-                f"_prob{i}", f"_raw{i}", f"_pred{i}"
-            )
-        total = sum((F.col(c) for c in raw_cols), F.lit(0.0))
-        probs = {c: F.col(raw_cols[i]) / total for i, c in enumerate(self.classes)}
-        cols = {c: probs.get(c, F.lit(0.0)) for c in out_classes}
-        scored = prepared.select(
-            *df.columns, *[cols[c].alias(f"proba_{c}") for c in out_classes]
-        )
+        ensemble = self.ensemble
+
+        @F.arrow_udf("array<double>")
+        def chances(features: pa.Array) -> pa.Array:
+            found = boosting.probabilities(ensemble.scores(boosting.matrix(features)))
+            ends = np.arange(0, found.size + 1, len(found), dtype=np.int32)
+            return pa.ListArray.from_arrays(ends, np.ascontiguousarray(found.T).ravel())
+
+        scored = df.withColumn("_chances", chances(self.encoding.column(self.spec)))
+        place = {c: i for i, c in enumerate(self.classes)}
+        scored = scored.select(*df.columns, *[(F.col("_chances")[place[c]] if c in place else F.lit(0.0)).alias(f"proba_{c}") for c in out_classes])
         # argmax, first in class order on ties
         best = F.lit(None).cast("string")
         best_p = F.lit(-1.0)
@@ -141,161 +128,91 @@ class FailureModel:
         return scored.withColumn("predicted_failure", best)
 
     def save(self, path: str) -> None:
+        """Writes the trees, a row for each, and beside them the encoding and the feature order."""
         spark = _session()
-        self.prep.write().overwrite().save(f"{path}/prep")
-        for i, c in enumerate(self.classes):
-            self.trees[c].write().overwrite().save(f"{path}/class_{i}")
+        parts = self.ensemble.parts()
+        places = np.indices(parts[0].shape[:3]).reshape(3, -1).astype(np.int32)
+        lists = [pa.array(list(part.reshape(-1, part.shape[-1]))) for part in parts]
+        trees = pa.table([*map(pa.array, places), *lists], names=[*TREE_PLACE, *TREE_PARTS])
+        spark.createDataFrame(trees).write.mode("overwrite").parquet(f"{path}/trees")
         contract = {
             "classes": self.classes,
             "feature_order": self.feature_order,
-            "vocabulary": self.vocabulary,
-            "imputation": self.imputation_values(),
+            "vocabulary": self.encoding.vocabulary,
+            "imputation": self.encoding.fill,
             "params": self.params,
         }
-        spark.createDataFrame([(json.dumps(contract),)], "contract string").coalesce(1).write.mode(
-            "overwrite"
-        ).text(f"{path}/contract")
-
-    def imputation_values(self) -> dict[str, float]:
-        """Training-set fill values of the numeric features."""
-        for stage in self.prep.stages:
-            if hasattr(stage, "surrogateDF"):
-                row = stage.surrogateDF.collect()[0].asDict()
-                return {k: float(v) for k, v in row.items()}
-        return {}
+        spark.createDataFrame([(json.dumps(contract),)], "contract string").coalesce(1).write.mode("overwrite").text(f"{path}/contract")
 
     @staticmethod
     def load(spark: SparkSession, path: str, spec: FleetSpec = DEFAULT_SPEC) -> FailureModel:
         contract = json.loads(spark.read.text(f"{path}/contract").collect()[0][0])
-        prep = PipelineModel.read().session(spark).load(f"{path}/prep")
-
-        def load_trees(i: int) -> GBTClassificationModel:
-            return GBTClassificationModel.read().session(spark).load(f"{path}/class_{i}")
-
-        # Each load is a few small jobs that mostly wait, so the classes load side by side.
-        with ThreadPoolExecutor(max_workers=len(contract["classes"])) as pool:
-            trees = dict(zip(contract["classes"], pool.map(load_trees, range(len(contract["classes"])))))
+        trees = spark.read.parquet(f"{path}/trees").toArrow().sort_by([(c, "ascending") for c in TREE_PLACE])
+        shape = [trees.column(c)[-1].as_py() + 1 for c in TREE_PLACE]
+        parts = [trees.column(c).combine_chunks().flatten().to_numpy().reshape(*shape, -1) for c in TREE_PARTS]
         return FailureModel(
-            contract["classes"], contract["feature_order"], contract["vocabulary"], prep, trees,
+            contract["classes"], contract["feature_order"], Encoding(contract["vocabulary"], contract["imputation"]), Ensemble(*parts),
             contract.get("params", {}), spec,
         )
 
 
-#: Training rows in a partition while trees are fitted.
-ROWS_PER_TASK = 20_000
+TREE_PLACE = ("round", "member", "class")
+TREE_PARTS = ("feature", "threshold", "gain", "value")
 
 
-def _prep_pipeline(spec: FleetSpec, categorical: bool = False) -> Pipeline:
-    comps = ", ".join(
-        f"CAST(coalesce({c}, -1.0) AS DOUBLE) AS _fill_{c}" for c in spec.components
-    )
-    others = [c for c in spec.numeric_features if c not in spec.components]
-    fill_comps = SQLTransformer(statement=f"SELECT *, {comps} FROM __THIS__")
-    casts = ", ".join(f"CAST({c} AS DOUBLE) AS _num_{c}" for c in others)
-    cast_nums = SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
-    imputer = Imputer(
-        inputCols=[f"_num_{c}" for c in others],
-        outputCols=[f"_imp_{c}" for c in others],
-        strategy="mean",
-    )
-    indexer = StringIndexer(
-        inputCol="model", outputCol="_model_idx", handleInvalid="keep", stringOrderType="alphabetAsc"
-    )
-    onehot = OneHotEncoder(inputCols=["_model_idx"], outputCols=["_model_vec"], dropLast=True)
-    nums = [f"_fill_{c}" if c in spec.components else f"_imp_{c}" for c in spec.numeric_features]
-    if categorical:
-        # The indexer's nominal metadata travels through the assembler, so the
-        # trees split the model category by category sets.
-        assembler = VectorAssembler(inputCols=["_model_idx", *nums], outputCol=FEATURES, handleInvalid="keep")
-        return Pipeline(stages=[fill_comps, cast_nums, imputer, indexer, assembler])
-    assembler = VectorAssembler(inputCols=["_model_vec", *nums], outputCol=FEATURES, handleInvalid="keep")
-    return Pipeline(stages=[fill_comps, cast_nums, imputer, indexer, onehot, assembler])
-
-
-def _gbt(params: BoostParams, i: int, max_iter: int | None = None) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol=FEATURES,
-        labelCol=f"_y{i}",
-        weightCol=WEIGHT,
-        maxIter=max_iter or params.max_iter,
-        stepSize=params.step_size,
-        maxDepth=params.max_depth,
-        subsamplingRate=params.subsampling_rate,
-        featureSubsetStrategy=params.feature_subset,
-        maxBins=params.max_bins,
-        minInstancesPerNode=params.min_instances_per_node,
-        seed=params.seed,
-        predictionCol=f"_pred{i}",
-    ).setProbabilityCol(f"_prob{i}").setRawPredictionCol(f"_raw{i}")
-
-
-def _prepared_train(train: DataFrame, classes: list[str], params: BoostParams, spec: FleetSpec):
-    prep = _prep_pipeline(spec, params.categorical).fit(train)
-    weights = balanced_weights(train, spec).select(F.col("label").alias(spec.label), F.col("weight").alias(WEIGHT))
-    if not params.balanced:
-        weights = weights.withColumn(WEIGHT, F.lit(1.0))
-    # k class rows: broadcasting them is bounded by the vocabulary.
-    data = prep.transform(train).join(F.broadcast(weights), spec.label)
-    data = data.select(
-        FEATURES,
-        WEIGHT,
-        *[(F.col(spec.label) == F.lit(c)).cast("double").alias(f"_y{i}") for i, c in enumerate(classes)],
-        *([F.col("_is_validation")] if "_is_validation" in train.columns else []),
-    )
-    # Each round is a chain of small jobs over these rows, so they get no more tasks than they need.
-    return prep, materialize(data.repartition(1 + train.count() // ROWS_PER_TASK))
+def _encodings(train: DataFrame, spec: FleetSpec) -> dict[int, Encoding]:
+    """For each fit: its machine models, and the mean of each number; a component never replaced counts as -1 days."""
+    means = [F.avg(F.nanvl(F.col(c).cast("double"), F.lit(None))).alias(c) for c in spec.numeric_features]
+    rows = train.groupBy("fit").agg(F.sort_array(F.collect_set("model")).alias("model"), *means).collect()
+    return {r["fit"]: Encoding(r["model"], {c: -1.0 if c in spec.components or r[c] is None else r[c] for c in spec.numeric_features}) for r in rows}
 
 
-def fit_failure_classifier(
+def fit_classifiers(
     train: DataFrame,
-    params: BoostParams | None = None,
+    params: dict[int, BoostParams],
+    validation: DataFrame | None = None,
+    patience: int = 100,
     spec: FleetSpec = DEFAULT_SPEC,
-) -> FailureModel:
-    """Fits one boosted binary model per class on the labeled training rows."""
-    params = params or BoostParams()
-    # Several passes read the training rows (vocabularies, imputer, indexer,
-    # weights); computing them once keeps the feature plan from re-running.
-    train = materialize(train.select(*spec.feature_names, spec.label))
-    classes = class_vocabulary(train, spec.label)
-    vocabulary = class_vocabulary(train, "model")
-    prep, data = _prepared_train(train, classes, params, spec)
-
-    def fit_one(i: int):
-        return classes[i], _gbt(params, i).fit(data)
-
-    # Each fit is a distributed Spark job; running them from driver threads lets
-    # the per-class fits share the cluster instead of queueing.
-    with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-        trees = dict(pool.map(fit_one, range(len(classes))))
-    return FailureModel(classes, list(spec.feature_names), vocabulary, prep, trees, asdict(params), spec)
-
-
-def _patience_best(losses: list[float], patience: int) -> tuple[int, bool]:
-    """(best number of rounds, stopped early) under the patience rule."""
-    best_i, best = 0, float("inf")
-    for i, v in enumerate(losses):
-        if v < best:
-            best_i, best = i, v
-        elif i - best_i >= patience:
-            return best_i + 1, True
-    return best_i + 1, False
-
-
-def _first_rounds(model: GBTClassificationModel, rounds: int) -> GBTClassificationModel:
-    """The ensemble as it was after ``rounds`` rounds."""
-    java, gateway = model._java_obj, _session().sparkContext._gateway
-    trees = java.trees()
-    kept = gateway.new_array(gateway.jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, rounds)
-    weights = gateway.new_array(gateway.jvm.double, rounds)
-    for k in range(rounds):
-        kept[k], weights[k] = trees[k], float(model.treeWeights[k])
-    cut = gateway.jvm.org.apache.spark.ml.classification.GBTClassificationModel(java.uid(), kept, weights, java.numFeatures(), 2)
-    return GBTClassificationModel._from_java(java.copyValues(cut, java.extractParamMap()))
-
-
-EARLY_STOP_PARAMS = BoostParams(
-    max_iter=4000, step_size=0.03, max_depth=6, feature_subset="all", balanced=False, categorical=True
-)
+) -> dict[int, tuple[FailureModel, list[float]]]:
+    """Fits one classifier for each value of the column ``fit``, all in the same Spark jobs.
+
+    A fit with ``validation`` rows keeps the round with the least validation log loss and stops
+    ``patience`` rounds after it; the losses come with the model. Validation rows of a class that
+    no training row has are not measured. Rows without a label take no part.
+    """
+    spark = train.sparkSession
+    train = materialize(train.select("fit", *spec.feature_names, spec.label).where(F.col(spec.label).isNotNull()))
+    classes, encodings = class_vocabulary(train, spec.label), _encodings(train, spec)
+    if not encodings:
+        return {}
+    # One row for each fit.
+    learned = [(fit, e.vocabulary, [e.fill[c] for c in spec.numeric_features]) for fit, e in encodings.items()]
+    learned = F.broadcast(spark.createDataFrame(learned, "fit int, _vocabulary array<string>, _fill array<double>"))
+    features = encoded(F.col("_vocabulary"), F.col("_fill"), spec)
+    label = F.array_position(F.array(*map(F.lit, classes)), F.col(spec.label)).cast("int") - 1
+    # A few class rows for each fit, so the weights are broadcast.
+    counts = train.groupBy("fit", spec.label).count()
+    share = Window.partitionBy("fit")
+    balanced = F.sum("count").over(share) / (F.count(F.lit(1)).over(share) * F.col("count"))
+    uniform = [fit for fit in encodings if not params[fit].balanced]
+    weights = counts.select("fit", spec.label, F.when(F.col("fit").isin(uniform), 1.0).otherwise(balanced).alias("weight"))
+    rows = train.join(F.broadcast(weights), ["fit", spec.label]).join(learned, "fit").select("fit", label.alias("label"), "weight", features.alias(FEATURES))
+    if validation is not None:
+        known = validation.where(F.col(spec.label).isin(classes))
+        validation = known.join(learned, "fit").select("fit", label.alias("label"), features.alias(FEATURES))
+    fits = boosting.boost(rows, len(classes), params, validation, patience)
+    return {
+        fit: (FailureModel(classes, list(spec.feature_names), encodings[fit], f.ensemble, asdict(params[fit]) | {"best_rounds": f.best}, spec), f.losses)
+        for fit, f in fits.items()
+    }
+
+
+def fit_failure_classifier(train: DataFrame, params: BoostParams | None = None, spec: FleetSpec = DEFAULT_SPEC) -> FailureModel:
+    """Fits the classifier on labeled training rows, with all its rounds."""
+    return fit_classifiers(train.withColumn("fit", F.lit(0)), {0: params or BoostParams()}, spec=spec)[0][0]
+
+
+EARLY_STOP_PARAMS = BoostParams(max_iter=4000, step_size=0.03, max_leaves=63, feature_subset="all", balanced=False, categorical=True)
 
 
 def fit_with_early_stopping(
@@ -306,79 +223,21 @@ def fit_with_early_stopping(
     patience: int = 100,
     spec: FleetSpec = DEFAULT_SPEC,
 ) -> tuple[FailureModel, int, list[float]]:
-    """Boosting that keeps the round with the best validation loss, with patience.
-
-    The class models are fit in growing stages, each twice as long as the one before,
-    up to ``max_rounds``; the summed per-class validation log loss of every round is
-    read with ``evaluateEachIteration``. Training stops once ``patience`` rounds pass
-    without a new minimum; the returned losses end there (at most best + patience
-    rounds), and the models are cut to the best round. Fits are deterministic for
-    fixed settings, so a longer fit begins with the same rounds.
-    """
-    params = params or EARLY_STOP_PARAMS
-    train = materialize(train.select(*spec.feature_names, spec.label))
-    classes = class_vocabulary(train, spec.label)
-    vocabulary = class_vocabulary(train, "model")
-    prep, data = _prepared_train(train, classes, params, spec)
-    val = prep.transform(validation).select(
-        FEATURES,
-        F.lit(1.0).alias(WEIGHT),
-        *[(F.col(spec.label) == F.lit(c)).cast("double").alias(f"_y{i}") for i, c in enumerate(classes)],
-    )
-    val = materialize(val)
-
-    def fit(i: int, rounds: int):
-        return i, _gbt(params, i, rounds).fit(data)
-
-    def fit_all(rounds: int) -> dict:
-        with ThreadPoolExecutor(max_workers=len(classes)) as pool:
-            return dict(pool.map(lambda i: fit(i, rounds), range(len(classes))))
-
-    if val.limit(1).count() == 0:
-        fitted, best, losses = fit_all(max_rounds), max_rounds, []
-    else:
-        rounds = min(max_rounds, 4 * max(1, patience))
-        while True:
-            fitted = fit_all(rounds)
-            losses = [sum(vals) for vals in zip(*[fitted[i].evaluateEachIteration(val) for i in range(len(classes))])]
-            best, stopped = _patience_best(losses, patience)
-            if stopped or rounds == max_rounds:
-                break
-            rounds = min(max_rounds, 2 * rounds)
-        losses = losses[: best + patience] if stopped else losses
-        if best < rounds:
-            fitted = {i: _first_rounds(m, best) for i, m in fitted.items()}
-    trees = {classes[i]: fitted[i] for i in range(len(classes))}
-    p = asdict(params)
-    p["best_rounds"] = best
-    return FailureModel(classes, list(spec.feature_names), vocabulary, prep, trees, p, spec), best, losses
+    """The classifier as it was at its best round, that round's number, and the validation loss of each round measured."""
+    params = replace(params or EARLY_STOP_PARAMS, max_iter=max_rounds)
+    fit = F.lit(0).alias("fit")
+    model, losses = fit_classifiers(train.select("*", fit), {0: params}, validation.select("*", fit), patience, spec)[0]
+    return model, model.params["best_rounds"], losses
 
 
 def feature_importances(model: FailureModel, path: str) -> DataFrame:
-    """Total gain and split count per input feature over all trees of all classes.
-
-    Read from the saved models' node tables: every internal node contributes one
-    split on its feature and its gain times its (weighted) instance count.
-    """
+    """Total gain and number of splits of each input feature, over the trees saved below ``path``."""
     spark = _session()
-    names = model.vector_names
-    parts = [
-        spark.read.parquet(f"{path}/class_{i}/data").select(F.col("nodeData.*"))
-        for i in range(len(model.classes))
-    ]
-    nodes = parts[0]
-    for p in parts[1:]:
-        nodes = nodes.unionByName(p)
-    internal = nodes.filter(F.col("leftChild") >= 0)
-    per = internal.groupBy(F.col("split.featureIndex").alias("_fi")).agg(
-        F.sum(F.col("gain") * F.element_at("impurityStats", 1)).alias("gain"),
-        F.count(F.lit(1)).alias("split"),
-    )
-    catalog = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "_fi int, feature string")
-    return catalog.join(per, "_fi", "left").select(
-        "feature",
-        F.greatest(F.coalesce("gain", F.lit(0.0)), F.lit(0.0)).alias("gain"),
-        F.coalesce("split", F.lit(0)).cast("long").alias("split"),
+    splits = spark.read.parquet(f"{path}/trees").select(F.explode(F.arrays_zip("feature", "gain")).alias("split")).select("split.*")
+    per = splits.where("gain > 0").groupBy(F.col("feature").alias("_fi")).agg(F.sum("gain").alias("gain"), F.count(F.lit(1)).alias("split"))
+    catalog = spark.createDataFrame(list(enumerate(model.vector_names)), "_fi long, feature string")
+    return catalog.join(F.broadcast(per), "_fi", "left").groupBy("feature").agg(
+        F.coalesce(F.sum("gain"), F.lit(0.0)).alias("gain"), F.coalesce(F.sum("split"), F.lit(0)).alias("split")
     )
 
 

@@ -13,6 +13,8 @@ import hashlib
 import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,11 +28,19 @@ from wearcast.session import materialize, work_dir
 from wearcast.spec import DEFAULT_SPEC as SPEC
 
 # The production classifier: 300 rounds at rate 0.05, trees of up to 64 leaves,
-# 0.8 of the features per split, balanced class weights, seed 42.
-JOB_PARAMS = BoostParams(max_iter=300, step_size=0.05, max_depth=6, feature_subset="0.8", seed=42)
+# 0.8 of the features per tree, balanced class weights, seed 42. Leaves need this much
+# evidence because a class may have few failures; see compare_boosting_settings.
+JOB_PARAMS = BoostParams(max_iter=300, step_size=0.05, max_depth=6, feature_subset="0.8", seed=42, l2=10.0)
+#: Settings worth comparing: from leaves that trust few rows to cautious and shallow ones.
+CANDIDATES = {
+    "plain": replace(JOB_PARAMS, l2=0.0),
+    "production": JOB_PARAMS,
+    "large leaves": replace(JOB_PARAMS, min_instances_per_node=50),
+    "shallow": replace(JOB_PARAMS, max_depth=4),
+}
 # Early stopping: at most 4000 rounds at rate 0.03, up to 63 leaves, unweighted, the
 # machine model as a category, patience 100.
-EARLY_STOP = {"max_rounds": 4000, "patience": 100, "params": M.EARLY_STOP_PARAMS}
+PATIENCE = 100
 #: Train and validate cutoffs of the model in service and of the one with a month more of data.
 RETRAINING = {"current": ("2023-08-01 00:00:00", "2023-09-01 00:00:00"), "candidate": ("2023-09-01 00:00:00", "2023-10-01 00:00:00")}
 PROBA = [f"proba_{c}" for c in SPEC.classes]
@@ -147,13 +157,42 @@ def train_with_early_stopping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation loss per boosting round and the round kept (best loss, patience rule)."""
     sp = split_features(spark, data_dir)
     model, best, losses = M.fit_with_early_stopping(
-        sp.filter(F.col("split") == "train"), sp.filter(F.col("split") == "validate"), **EARLY_STOP
+        sp.filter(F.col("split") == "train"), sp.filter(F.col("split") == "validate"), patience=PATIENCE
     )
     first_best = min(range(len(losses)), key=lambda i: (losses[i], i)) if losses else -1
     rows = [(i + 1, float(v), i == first_best) for i, v in enumerate(losses)]
     return spark.createDataFrame(rows, "round int, validation_loss double, is_best boolean")
 
 
+def compare_settings(train: DataFrame, candidates: dict[str, BoostParams], parts: int = 4) -> DataFrame:
+    """How well each of the settings predicts later rows of the training data: settings, rows, accuracy, macro_f1.
+
+    ``train`` is cut by time into ``parts`` parts of about equally many rows. Each part but
+    the first half is predicted by models fitted on all rows before it, and a candidate's
+    predictions are judged together. Rows outside ``train`` play no role, so settings chosen
+    here are fixed before test rows are scored.
+    """
+    train = materialize(train.select(SPEC.key, SPEC.time, *SPEC.feature_names, SPEC.label))
+    cuts = [splits.interpolated_time_quantile(train, k / parts) for k in range((parts + 1) // 2, parts)]
+    fits = [(name, k) for name in candidates for k in range(len(cuts))]
+    bounds = F.array(*[F.struct(F.lit(i).alias("fit"), ntz_literal(cuts[k]).alias("until")) for i, (_, k) in enumerate(fits)])
+    before = train.withColumn("_fit", F.explode(bounds)).where(F.col(SPEC.time) < F.col("_fit.until"))
+    fitted = M.fit_classifiers(before.withColumn("fit", F.col("_fit.fit")), {i: candidates[name] for i, (name, _) in enumerate(fits)})
+    predicted = []
+    for i, (model, _) in fitted.items():
+        name, k = fits[i]
+        after = train.where(F.col(SPEC.time) >= ntz_literal(cuts[k]))
+        after = after if k + 1 == len(cuts) else after.where(F.col(SPEC.time) < ntz_literal(cuts[k + 1]))
+        predicted.append(model.transform(after).select(F.lit(name).alias("settings"), SPEC.label, "predicted_failure"))
+    counts = metrics.confusion_counts(reduce(DataFrame.unionByName, predicted), ["settings"], SPEC.label, "predicted_failure")
+    return metrics.multiclass_summary(counts, ["settings"], list(SPEC.classes)).select("settings", "rows", "accuracy", "macro_f1")
+
+
+def compare_boosting_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The candidate settings of the production classifier, tried on later parts of the train split."""
+    return compare_settings(split_features(spark, data_dir).filter(F.col("split") == "train"), CANDIDATES)
+
+
 def _fold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = materialize(tables.labeled_features(spark, data_dir))
     return materialize(splits.time_folds(lab))
@@ -167,40 +206,24 @@ def _backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame,
     base = work_dir(spark, f"backtest/{feature_job.input_digest(spark, data_dir)}")
     try:
         return (
-            spark.read.parquet(f"{base}/predictions"),
+            spark.read.parquet(f"{base}/predictions").drop("part"),
             spark.read.parquet(f"{base}/importances"),
             spark.read.parquet(f"{base}/importances").select("fold").distinct().count(),
         )
     except AnalysisException:
         pass
-    folds = _fold_tables(spark, data_dir)
-
-    def run_fold(i: int):
-        f = folds.filter(F.col("fold") == i + 1)
-        train = f.filter(F.col("role") == "train")
-        if train.limit(1).count() == 0:
-            return None
-        model, _, _ = M.fit_with_early_stopping(train, f.filter(F.col("role") == "validate"), **EARLY_STOP)
-        path = f"{base}/fold_{i + 1}"
-        model.save(path)
-        pred = model.transform(f.filter(F.col("role") == "test")).select(
-            F.col("fold"), SPEC.key, SPEC.time,
-            F.col(SPEC.label).alias("true_failure"), "predicted_failure", *PROBA,
-        )
-        return pred, M.feature_importances(model, path).withColumn("fold", F.lit(i + 1))
-
-    # Folds are independent fits; running them from driver threads lets their
-    # small per-round jobs share the cluster.
-    with ThreadPoolExecutor(max_workers=len(splits.DEFAULT_FOLD_THRESHOLDS)) as pool:
-        done = [r for r in pool.map(run_fold, range(len(splits.DEFAULT_FOLD_THRESHOLDS))) if r is not None]
-    preds = [d[0] for d in done]
-    imps = [d[1] for d in done]
-    out_p, out_i = preds[0], imps[0]
-    for p, q in zip(preds[1:], imps[1:]):
-        out_p, out_i = out_p.unionByName(p), out_i.unionByName(q)
-    out_p.write.mode("overwrite").parquet(f"{base}/predictions")
-    out_i.write.mode("overwrite").parquet(f"{base}/importances")
-    return spark.read.parquet(f"{base}/predictions"), spark.read.parquet(f"{base}/importances"), len(imps)
+    folds = _fold_tables(spark, data_dir).withColumnRenamed("fold", "fit")
+    role = lambda name: folds.where(F.col("role") == name)
+    params = {i + 1: M.EARLY_STOP_PARAMS for i in range(len(splits.DEFAULT_FOLD_THRESHOLDS))}
+    fitted = M.fit_classifiers(role("train"), params, role("validate"), PATIENCE)
+    for fold, (model, _) in sorted(fitted.items()):
+        model.save(f"{base}/fold_{fold}")
+        rows = model.transform(role("test").where(F.col("fit") == fold))
+        rows = rows.select(F.col("fit").alias("fold"), SPEC.key, SPEC.time, F.col(SPEC.label).alias("true_failure"), "predicted_failure", *PROBA)
+        rows.write.mode("overwrite").parquet(f"{base}/predictions/part={fold}")
+    found = [M.feature_importances(model, f"{base}/fold_{fold}").withColumn("fold", F.lit(fold)) for fold, (model, _) in sorted(fitted.items())]
+    reduce(DataFrame.unionByName, found).write.mode("overwrite").parquet(f"{base}/importances")
+    return spark.read.parquet(f"{base}/predictions").drop("part"), spark.read.parquet(f"{base}/importances"), len(fitted)
 
 
 def backtest_time_folds(spark: SparkSession, data_dir: str) -> DataFrame:
