@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, sharding, urls, vector_search
+from wearcast.llm import credentials, decontamination, language, mixing, near_duplicates, personal_data, phrases, quality, sharding, urls, vector_search
 
 #: Parts of the web that are taken or left as a whole.
 URL_RULES = (
@@ -63,3 +63,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often, and when, the training mix takes each document."""
     return mixing.source_mix(table(spark, data_dir, "documents"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(phrases.phrase_counts(table(spark, data_dir, "documents")))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has credentials."""
+    return credentials.secrets_report(table(spark, data_dir, "documents"))

@@ -98,8 +98,19 @@ def words_of(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> Words:
     return Words(hashes, np.searchsorted(starts, offsets).astype(np.int64), starts, after - at)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cuts a string column into slices of about SLICE_BYTES; null counts as empty.
+def sequence_hashes(hashes: np.ndarray, most: int) -> list[np.ndarray]:
+    """Fingerprints of all runs of 1, 2, ... ``most`` consecutive words; entry i begins at word i.
+
+    One prefix polynomial over the words serves all lengths.
+    """
+    up, down = _POWERS.upto(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return [mix((sums[n:] - sums[: max(0, len(sums) - n)]) * down[: max(0, len(sums) - n)] + np.uint64(n)) for n in range(1, most + 1)]
+
+
+def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cuts a string column into slices of about ``most`` bytes; null counts as empty.
 
     Yields the first and last row (exclusive), the slice's bytes and its offsets.
     """
@@ -113,6 +124,6 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
     low = 0
     while low < len(column):
-        high = max(low + 1, int(np.searchsorted(ends, ends[low] + SLICE_BYTES, side="right")) - 1)
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] + most, side="right")) - 1)
         yield low, high, data[ends[low] : ends[high]], ends[low : high + 1] - ends[low]
         low = high
