@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KINDS = ("assign", "access", "hex", "value")
@@ -170,7 +170,11 @@ def scan(text: str, ranks: dict[str, int]) -> list[tuple[str, int, int, bool]]:
 def common_words(documents: DataFrame, text: Column, most: int = WORDS) -> dict[str, int]:
     """The ``most`` most common words of all texts and their ranks; equally common ones in order of their letters."""
     words = documents.select(F.explode(F.split(F.lower(text), r"[^\p{L}]+")).alias("word")).where(F.length("word").between(3, LONGEST_WORD))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most).collect()
+    counts = words.groupBy("word").count()
+    # The best of a few groups, then the best of those: the driver gets no more of a larger corpus.
+    rank = F.row_number().over(Window.partitionBy(F.pmod(F.xxhash64("word"), F.lit(16))).orderBy(F.desc("count"), "word"))
+    best = counts.withColumn("rank", rank).where(F.col("rank") <= most).repartition(4)
+    top = best.orderBy(F.desc("count"), "word").limit(most).collect()
     return {r["word"]: i for i, r in enumerate(top, 1)}
 
 

@@ -32,9 +32,9 @@ from wearcast.session import materialize
 #: Longest phrase in words.
 LONGEST = 4
 #: Text whose words are counted together before anything is shuffled.
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: Text for each range of fingerprints: about this many bytes of words and pairs come together in a task.
-RANGE = 1 << 25
+RANGE = 1 << 24
 #: Largest bitmap, in bits; it goes to every executor.
 MOST_BITS = 1 << 29
 
@@ -63,6 +63,13 @@ class _Slice:
             yield n, at, mix(found[at] ^ self.salt[at])
 
 
+def _joined(column: pa.Array, first: int, end: int) -> np.ndarray:
+    """The bytes of consecutive values, read in place."""
+    _, ends, data = column.buffers()
+    low, high = np.frombuffer(ends, np.int32)[[column.offset + first, column.offset + end]]
+    return np.frombuffer(data, np.uint8)[low:high]
+
+
 def _marked(bitmap: np.ndarray, prints: np.ndarray) -> np.ndarray:
     place = prints >> np.uint64(64 - (len(bitmap) * 8).bit_length() + 1)
     return (bitmap[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -93,18 +100,18 @@ def _bitmap(texts: DataFrame, least: int, ranges: int, pairs=None) -> np.ndarray
             yield pa.RecordBatch.from_pydict({
                 "range": pa.array((prints[first] >> shift).astype(np.int64) if ranges > 1 else np.zeros(len(first), np.int64)),
                 "prints": pa.array([prints[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
-                "counts": pa.array([counts[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
+                "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary()),
             })
 
     def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, first in whole_groups(batches, ["range"]):
-            prints, counts = rows.column("prints").to_pylist(), rows.column("counts").to_pylist()
+            prints, counts = rows.column("prints"), rows.column("counts")
             for a, b in zip(first[:-1].tolist(), first[1:].tolist(), strict=True):
-                own, n = np.frombuffer(b"".join(prints[a:b]), np.uint64), np.frombuffer(b"".join(counts[a:b]), np.int64)
+                own, n = _joined(prints, a, b).view(np.uint64), _joined(counts, a, b).view(np.int32)
                 order = np.argsort(own, kind="stable")
                 own = own[order]
                 starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
-                own = own[starts][np.add.reduceat(n[order], starts) >= least]
+                own = own[starts][np.add.reduceat(n[order], starts, dtype=np.int64) >= least]
                 yield pa.RecordBatch.from_pydict({"range": rows.column("range")[a : a + 1], "n": [len(own)], "prints": pa.array([own.tobytes()], pa.binary())})
 
     packed = texts.mapInArrow(counted, "range long, prints binary, counts binary")
