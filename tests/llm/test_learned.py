@@ -173,3 +173,12 @@ def test_tagger_gradients_equal_differences():
         down = loss()
         model.p[name][at] = kept
         assert grads[name][at] == pytest.approx((up - down) / 2e-3, abs=2e-3)
+
+
+def test_samples_keep_their_size_at_tiny_shares(spark):
+    from wearcast.llm.sampling import in_sample
+
+    rows = spark.range(20_000_000)
+    assert 5 <= rows.where(in_sample(F.col("id"), 9e-7)).count() <= 40
+    assert 45_000 < rows.where(in_sample(F.col("id"), 0.0025)).count() < 55_000
+    assert rows.where(in_sample(F.col("id"), 1.0)).count() == 20_000_000

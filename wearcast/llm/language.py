@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.llm.sampling import in_sample
+
 #: Columns that n-grams are hashed to, and parts in which their document frequencies are summed up.
 COLUMNS, PARTS = 1 << 15, 64
 #: Documents of each language that weights are learned from at most.
@@ -129,8 +131,8 @@ def train(documents: DataFrame, may_learn: Column, text: str = "text", language:
     idf = _idf(rows.select("text"))
     languages = sorted(sizes)
     # By hash, so that reruns take the same rows.
-    share = F.coalesce(*[F.when(F.col("lang") == x, min(1.0, SAMPLE_PER_LANGUAGE / sizes[x])) for x in languages])
-    some = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < share * (1 << 20)).dropDuplicates(["lang", "text"])
+    taken = F.coalesce(*[F.when(F.col("lang") == x, in_sample(F.col("text"), SAMPLE_PER_LANGUAGE / sizes[x])) for x in languages])
+    some = rows.where(taken).dropDuplicates(["lang", "text"])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

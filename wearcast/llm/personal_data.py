@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.llm.sampling import in_sample
 from wearcast.llm.tagger import Tagger, symbols
 
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -176,7 +177,7 @@ def learn_from(documents: DataFrame, text: Column) -> Tagger | None:
     """Trains on windows of about SAMPLE_DOCUMENTS different texts with digits at most, chosen by hash, so that reruns agree."""
     rows = documents.select(text.alias("text")).where(F.col("text").rlike("[0-9]{3}|@"))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, rows.select(F.xxhash64("text")).distinct().count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).distinct()
+    rows = rows.where(in_sample(F.col("text"), share)).distinct()
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,6 +17,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.llm.sampling import in_sample
 from wearcast.session import materialize
 
 #: Labelled documents that the rules are learned from at most.
@@ -119,7 +120,7 @@ def train(documents: DataFrame, labels: DataFrame, may_learn: Column, text: str
     known = known.groupBy("doc_id").agg(F.when(F.avg("quality") >= 0.5, 1.0).otherwise(0.0).alias("label"))
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, known.count()))
     # By hash, so that reruns take the same rows. Their number is bounded, so they can be sent to all tasks.
-    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    known = known.where(in_sample(F.col("doc_id"), share))
     rows = documents.select("doc_id", F.col(text).alias("_text")).join(F.broadcast(known), "doc_id")
     # A shuffle of the figures alone, so that reading the texts keeps all its tasks.
     return fit_rules(materialize(rows.select("label", *[c.alias(n) for n, c in statistics(F.col("_text")).items()]).repartition(8)))
