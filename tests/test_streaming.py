@@ -66,13 +66,13 @@ def test_stream_bucket_statistics_equal_batch_across_a_restart(spark, tmp_path):
     # rows arrive in time order across machines, as a live feed would deliver them
     rows = sorted(readings(n_hours=200), key=lambda r: (r[0], r[1]))
     feed = str(tmp_path / "feed")
-    store, out, ck = str(tmp_path / "store"), str(tmp_path / "out"), str(tmp_path / "ck")
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     half = len(rows) // 2
     land(spark, rows[:half], TELEMETRY_SCHEMA, feed, 3)
-    first = closed.stream_bucket_statistics(spark, live.read_feed(spark, feed, "telemetry", 1), store, out, ck, dt.timedelta(hours=6))
+    first = closed.stream_bucket_statistics(spark, feed, out, ck, "6 hours")
     n_first = first.count()
     land(spark, rows[half:], TELEMETRY_SCHEMA, feed, 3)
-    got = closed.stream_bucket_statistics(spark, live.read_feed(spark, feed, "telemetry", 1), store, out, ck, dt.timedelta(hours=6), drain=True)
+    got = closed.stream_bucket_statistics(spark, feed, out, ck, "6 hours", drain=True)
     batch = timeseries.bucket_statistics(timeseries.hourly_grid(spark.createDataFrame(rows, TELEMETRY_SCHEMA)))
     assert 0 < n_first < got.count()
     assert got.count() == got.select("machineID", "datetime").distinct().count()
@@ -81,9 +81,9 @@ def test_stream_bucket_statistics_equal_batch_across_a_restart(spark, tmp_path):
 
 def test_stream_error_counts_per_hour(spark, tmp_path):
     rows = [(T0 + dt.timedelta(minutes=20 * i), 1, ["error1", "error2", "ERROR1", None][i % 4]) for i in range(60)]
-    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
     land(spark, rows, ERRORS_SCHEMA, feed, 3)
-    got = closed.stream_error_counts(spark, live.read_feed(spark, feed, "errors", 1), store, out, ck, dt.timedelta(hours=2), drain=True)
+    got = closed.stream_error_counts(spark, feed, out, ck, "2 hours", drain=True)
     byhour = {r["hour"]: (r["error1count"], r["error2count"]) for r in got.collect()}
     assert byhour[T0] == (1, 1) and len(byhour) == 20
     total = ev.error_counts_per_hour(spark.createDataFrame(rows, ERRORS_SCHEMA)).agg(F.sum("error1count"), F.sum("error2count")).collect()[0]
@@ -99,11 +99,10 @@ def by_arrival(df, first, last, parts, folder):
 @pytest.mark.parametrize("reading_files, error_files", [(2, 5), (5, 1)])
 def test_live_features_equal_batch_however_feeds_are_cut(spark, data_root, tmp_path, reading_files, error_files):
     t = load_tables(spark, os.path.join(data_root, "sf0.001"))
-    readings, errors, store, out, ck = (str(tmp_path / n) for n in ("readings", "errors", "store", "out", "ck"))
+    readings, errors, out, ck = (str(tmp_path / n) for n in ("readings", "errors", "out", "ck"))
 
     def run(drain):
-        events = closed.event_feed(spark, readings, errors)
-        return closed.stream_features(spark, events, t["maint"], t["machines"], store, out, ck, drain=drain)
+        return closed.stream_features(spark, readings, errors, t["maint"], t["machines"], out, ck, drain=drain)
 
     def same(got, want):
         got = got.select(*want.columns)
@@ -123,32 +122,24 @@ def test_live_features_equal_batch_however_feeds_are_cut(spark, data_root, tmp_p
     same(run(drain=True), want)
 
 
-def test_a_batch_stopped_before_its_record_is_built_again(spark, tmp_path, monkeypatch):
+def test_a_stopped_query_goes_on_where_it_was(spark, tmp_path):
     rows = sorted(readings(n_hours=100), key=lambda r: (r[0], r[1]))
-    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
-    land(spark, rows, TELEMETRY_SCHEMA, feed, 3)
-
-    def run():
-        source = live.read_feed(spark, feed, "telemetry", 1)
-        return closed.stream_bucket_statistics(spark, source, store, out, ck, dt.timedelta(hours=6), drain=True)
-
-    record = closed._record
-
-    def stopped(spark, path, *rest):
-        if path.endswith("batch=1"):
-            raise RuntimeError("stopped before the record")
-        record(spark, path, *rest)
-
-    monkeypatch.setattr(closed, "_record", stopped)
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
+    land(spark, rows[:200], TELEMETRY_SCHEMA, feed, 3)
+    run = lambda: closed.stream_bucket_statistics(spark, feed, out, ck, "6 hours", drain=True)
+    run()
+    # Made up for the test: a file that can't be read stops the query between two batches.
+    broken = tmp_path / "feed" / "broken.parquet"
+    broken.write_bytes(b"no parquet")
     with pytest.raises(StreamingQueryException):
         run()
-    monkeypatch.setattr(closed, "_record", record)
+    spark.createDataFrame(rows[200:], TELEMETRY_SCHEMA).toPandas().to_parquet(broken, coerce_timestamps="us")
     batch = timeseries.bucket_statistics(timeseries.hourly_grid(spark.createDataFrame(rows, TELEMETRY_SCHEMA)))
     assert rounded(run(), batch.columns) == rounded(batch, batch.columns)
 
 
 def test_empty_feed_gives_an_empty_table(spark, tmp_path):
-    feed, store, out, ck = (str(tmp_path / n) for n in ("feed", "store", "out", "ck"))
+    feed, out, ck = (str(tmp_path / n) for n in ("feed", "out", "ck"))
     spark.createDataFrame([], ERRORS_SCHEMA).write.parquet(feed)
-    got = closed.stream_error_counts(spark, live.read_feed(spark, feed, "errors", 1), store, out, ck, drain=True)
+    got = closed.stream_error_counts(spark, feed, out, ck, drain=True)
     assert got.count() == 0 and got.columns[:2] == ["machineID", "hour"]

@@ -1,260 +1,177 @@
-"""Live tables built from closed event-time windows.
-
-Each micro-batch of a feed is stored (``raw/attempt=<id>``). The watermark is the
-newest event time less the allowed lateness; where several feeds meet, the slowest
-one sets it. Every result row has a close time (a bucket's end, an hour's end). Rows
-whose close time the watermark has passed since the last batch are built with the
-batch plan over the stored rows of a look-back period and written to the output. A
-record in ``state/batch=<id>`` then makes both folders count. Nothing is ever
-overwritten: a batch stopped before its record leaves folders that no reader uses,
-and a batch that has its record is skipped when it is replayed. So a row is
-emitted once and never revised, and neither batch boundaries nor restarts change
-the result. Rows later than the lateness may miss an emitted window.
-
-``drain`` is for a feed that has ended: it adds the windows still open, so that the
-table equals the batch result. These rows count only until the feed goes on; then the
-windows stay open, and each closes in its turn with all its rows.
-
-A job's store, output and checkpoint folders belong together: start all three anew,
-or none. Read the output with :func:`emitted_rows`.
+"""Live tables of closed event-time windows: bucket statistics, error counts and features.
+
+Each job is one Structured Streaming query. Readings are reduced to one row per machine and
+hour, and hours to windows; Spark's watermark, the newest event time less the allowed lateness
+(of the slowest feed where several meet), says when a window is closed. Closed windows are
+appended once by the file sink, whatever the batches and restarts.
+
+The last windows of a feed stay open until later events arrive. ``drain`` completes the table
+that is returned with them, worked out from the feed's own files by the batch plan. Nothing of
+this is stored, so when the feed goes on, those windows close in their turn.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from wearcast.functions.columns import floor_to_hour, ntz_literal
+from wearcast.functions.columns import days_between, floor_to_hour, hour_index, nan_to_null, ntz_literal
 from wearcast.operators import timeseries
-from wearcast.plans.features import assembled_features
+from wearcast.operators.events import counted_replacements
+from wearcast.plans.features import assembled_features, feature_columns
+from wearcast.sources.raw import SCHEMAS
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
-from wearcast.streaming.live import read_feed
+from wearcast.streaming.live import DEFAULT_LATENESS, EVENT_TIME, dedup_readings, read_feed, run_to_parquet, with_event_time
 
-CLOSE = "_close"
-DEFAULT_LATENESS = dt.timedelta(days=5)
-# Bucket features read 27 hours of readings before their label; two days covers it.
-FEATURE_LOOKBACK = dt.timedelta(hours=48)
+HOUR = timeseries.HOUR
 
-# What a batch leaves for the next one: its folder, whether it emitted rows, the watermark,
-# each feed's newest time, and the stored folders that later windows can still need.
-STATE_SCHEMA = (
-    "attempt string, emitted boolean, watermark timestamp_ntz, newest array<timestamp_ntz>, "
-    "recent array<struct<attempt: string, latest: timestamp_ntz>>"
-)
-DRAINED_SCHEMA = "attempt string"
 
-
-def event_feed(
-    spark: SparkSession, readings: str | None, errors: str | None, max_files: int | None = 1
-) -> DataFrame:
-    """Readings and errors as one stream of events (either feed may be absent)."""
-    parts = []
-    if readings:
-        parts.append(
-            read_feed(spark, readings, "telemetry", max_files).select(
-                "datetime", "machineID", "volt", "rotate", "pressure", "vibration",
-                F.lit(None).cast("string").alias("errorID"), F.lit(True).alias("is_reading"),
-            )
-        )
+def _hours(spark: SparkSession, readings: str, errors: str | None, lateness: str, max_files: int | None, spec: FleetSpec) -> DataFrame:
+    """Each machine's hours with a reading: ``window``, mean signals and, with ``errors``, counts of errors at the full hour."""
+    feed = dedup_readings(read_feed(spark, readings, "telemetry", max_files), lateness, spec)
+    rows = feed.select(spec.key, EVENT_TIME, *[nan_to_null(s).alias(s) for s in spec.signals], F.lit(1).alias("_reading"))
+    codes = spec.error_codes if errors else ()
     if errors:
-        parts.append(
-            read_feed(spark, errors, "errors", max_files).select(
-                "datetime", "machineID",
-                *[F.lit(None).cast("double").alias(s) for s in ("volt", "rotate", "pressure", "vibration")],
-                "errorID", F.lit(False).alias("is_reading"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        events = with_event_time(read_feed(spark, errors, "errors", max_files), lateness, spec)
+        events = timeseries.counted_errors(events, spec).filter(F.col(spec.time) == floor_to_hour(spec.time))
+        rows = rows.unionByName(events.select(spec.key, EVENT_TIME, F.lit(0).alias("_reading"), "errorID"), allowMissingColumns=True)
+    counts = [F.count_if(F.col("errorID") == F.lit(e)).alias(f"{e}count") for e in codes]
+    hours = rows.groupBy(spec.key, F.window(EVENT_TIME, "1 hour")).agg(*[F.avg(s).alias(s) for s in spec.signals], F.sum("_reading").alias("_readings"), *counts)
+    return hours.filter("_readings > 0").drop("_readings")
+
+
+def _zone_free(time: str) -> Column:
+    return F.col(time).cast("timestamp_ntz")
 
 
-def _stored(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
-    """The rows below ``path``, none if it does not exist yet."""
+def _emitted(spark: SparkSession, output: str, like: DataFrame) -> DataFrame:
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(like.schema).parquet(output)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], like.schema)
 
 
-def _record(spark: SparkSession, path: str, schema: str, *values) -> None:
-    spark.createDataFrame([values], schema).coalesce(1).write.mode("append").parquet(path)
+def _run(closed: DataFrame, output: str, checkpoint: str, time: str, drain: Callable[[Column], DataFrame] | None) -> DataFrame:
+    """Appends the windows that close with what has arrived by now, and returns all of them.
 
+    ``drain`` builds the rows of the feed's files whose ``time`` fulfils a condition.
+    """
+    spark = closed.sparkSession
+    run_to_parquet(closed, output, checkpoint)
+    table = _emitted(spark, output, closed)
+    if drain is None:
+        return table
+    # Windows close for all machines at once, so whatever ends after the last one is still open.
+    last = table.agg(F.max(time)).first()[0]
+    return table.unionByName(drain(F.lit(True) if last is None else F.col(time) > ntz_literal(last)).select(table.columns))
 
-def _new_attempt() -> str:
-    # The letter keeps partition discovery from reading an id as a number.
-    return f"a{uuid.uuid4().hex}"
 
+def _files(spark: SparkSession, feed: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(feed)
 
-def _last_batch(spark: SparkSession, store: str) -> int | None:
-    states = _stored(spark, f"{store}/state", f"batch long, {STATE_SCHEMA}")
-    return states.agg(F.max("batch")).first()[0]
 
+def stream_bucket_statistics(
+    spark: SparkSession, readings: str, output: str, checkpoint: str,
+    lateness: str = DEFAULT_LATENESS, drain: bool = False, max_files: int | None = 1, spec: FleetSpec = DEFAULT_SPEC,
+) -> DataFrame:
+    """Bucket means and deviations of hourly values, appended when the bucket closes."""
+    hours = _hours(spark, readings, None, lateness, max_files, spec)
+    buckets = hours.groupBy(spec.key, F.window("window", f"{spec.bucket_hours} hours")).agg(
+        F.count(F.lit(1)).alias("n_hours"), *[F.avg(s).alias(f"{s}_mean") for s in spec.signals], *[F.stddev_samp(s).alias(f"{s}_sd") for s in spec.signals]
+    )
+    closed = buckets.withColumn(spec.time, _zone_free("window.end")).drop("window")
 
-def emitted_rows(spark: SparkSession, store: str, output: str, schema: T.StructType) -> DataFrame:
-    """The live table: rows of closed windows, and those of a drain if the feed has not gone on since."""
-    counted = _stored(spark, f"{store}/state", f"batch long, {STATE_SCHEMA}").filter("emitted").select("attempt")
-    drained = _stored(spark, f"{store}/drained/batch={_last_batch(spark, store)}", DRAINED_SCHEMA).limit(1)
-    rows = _stored(spark, output, T.StructType([*schema.fields, T.StructField("attempt", T.StringType())]))
-    return rows.join(counted.unionByName(drained), "attempt", "left_semi").select(*schema.names)
+    def rest(open_: Column) -> DataFrame:
+        return timeseries.bucket_statistics(timeseries.hourly_grid(_files(spark, readings, "telemetry"), spec), spec).filter(open_)
 
+    columns = [spec.key, spec.time, "n_hours", *[f"{s}_mean" for s in spec.signals], *[f"{s}_sd" for s in spec.signals]]
+    return _run(closed.select(columns), output, checkpoint, spec.time, rest if drain else None)
 
-def emit_closed_windows(
-    spark: SparkSession,
-    events: DataFrame,
-    build: Callable[[DataFrame], DataFrame],
-    store: str,
-    output: str,
-    checkpoint: str,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    look_back: dt.timedelta = FEATURE_LOOKBACK,
-    drain: bool = False,
-    time_col: str = "datetime",
-    feeds: Sequence[str] = ("true",),
+
+def stream_error_counts(
+    spark: SparkSession, errors: str, output: str, checkpoint: str,
+    lateness: str = DEFAULT_LATENESS, drain: bool = False, max_files: int | None = 1, spec: FleetSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Runs the closed-window job over everything available now; returns all emitted rows.
+    """Counts of each known error type per machine and hour, appended when the hour closes."""
+    counts = [F.count_if(F.col("errorID") == F.lit(e)).alias(f"{e}count") for e in spec.error_codes]
+    events = timeseries.counted_errors(with_event_time(read_feed(spark, errors, "errors", max_files), lateness, spec), spec)
+    closed = events.groupBy(spec.key, F.window(EVENT_TIME, "1 hour")).agg(*counts).withColumn("hour", _zone_free("window.start"))
 
-    ``build`` turns stored event rows into result rows carrying a ``_close`` column.
-    ``feeds`` has a SQL condition for the rows of each feed in ``events``. No window closes
-    before every feed has passed it, so a feed that falls silent holds the others back.
-    """
+    def rest(open_: Column) -> DataFrame:
+        known = timeseries.counted_errors(_files(spark, errors, "errors"), spec).filter(F.col(spec.time).isNotNull())
+        return known.groupBy(spec.key, floor_to_hour(spec.time).alias("hour")).agg(*counts).filter(open_)
 
-    def emit(state: Row, mark: dt.datetime | None, attempt: str) -> None:
-        """Writes the windows that close after the state's watermark, up to ``mark`` if given."""
-        paths = [f"{store}/raw/attempt={r.attempt}" for r in state.recent]
-        near = spark.read.schema(events.schema).parquet(*paths).filter(F.col(time_col).isNotNull())
-        window = F.lit(True)
-        if mark is not None:
-            near = near.filter(F.col(time_col) < ntz_literal(mark))
-            window = F.col(CLOSE) <= ntz_literal(mark)
-        if state.watermark is not None:
-            near = near.filter(F.col(time_col) >= ntz_literal(state.watermark - look_back))
-            window = window & (F.col(CLOSE) > ntz_literal(state.watermark))
-        build(near).filter(window).drop(CLOSE).write.parquet(f"{output}/attempt={attempt}")
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if _stored(spark, f"{store}/state/batch={batch_id}", STATE_SCHEMA).first():
-            return
-        state = _stored(spark, f"{store}/state/batch={batch_id - 1}", STATE_SCHEMA).first()
-        state = state or Row(watermark=None, newest=[None] * len(feeds), recent=[])
-        attempt = _new_attempt()
-        batch.write.parquet(f"{store}/raw/attempt={attempt}")
-        latest, *newest = (
-            spark.read.schema(events.schema)
-            .parquet(f"{store}/raw/attempt={attempt}")
-            .agg(F.max(time_col), *[F.max(F.when(F.expr(f), F.col(time_col))) for f in feeds])
-            .first()
-        )
-        newest = [max((t for t in pair if t is not None), default=None) for pair in zip(state.newest, newest)]
-        recent = [*state.recent, *([Row(attempt=attempt, latest=latest)] if latest else [])]
-        mark = None if None in newest else min(newest) - lateness
-        closes = mark is not None and (state.watermark is None or mark > state.watermark)
-        if closes:
-            emit(Row(watermark=state.watermark, recent=recent), mark, attempt)
-            recent = [r for r in recent if r.latest >= mark - look_back]
-        _record(
-            spark, f"{store}/state/batch={batch_id}", STATE_SCHEMA,
-            attempt, closes, mark if closes else state.watermark, newest, recent,
-        )
-
-    q = (
-        events.writeStream.foreachBatch(each_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    last = _last_batch(spark, store)
-    if drain and last is not None and not _stored(spark, f"{store}/drained/batch={last}", DRAINED_SCHEMA).first():
-        state = _stored(spark, f"{store}/state/batch={last}", STATE_SCHEMA).first()
-        if state.recent:
-            attempt = _new_attempt()
-            emit(state, None, attempt)
-            _record(spark, f"{store}/drained/batch={last}", DRAINED_SCHEMA, attempt)
-    result = build(spark.createDataFrame([], events.schema)).drop(CLOSE).schema
-    return emitted_rows(spark, store, output, result)
+    return _run(closed.select(spec.key, "hour", *[f"{e}count" for e in spec.error_codes]), output, checkpoint, "hour", rest if drain else None)
 
 
-def bucket_statistics_builder(spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
-    def build(raw: DataFrame) -> DataFrame:
-        tel = raw.select(spec.key, spec.time, *spec.signals)
-        out = timeseries.bucket_statistics(timeseries.hourly_grid(tel, spec), spec)
-        return out.withColumn(CLOSE, F.col(spec.time))
+def _moments(values: Column) -> Column:
+    """Count, sum and squared deviations of an array's values, added up in order."""
 
-    return build
+    def add(m: Column, x: Column) -> Column:
+        n, delta = m["n"] + 1, x - m["mean"]
+        return F.struct(n.alias("n"), (m["sum"] + x).alias("sum"), (m["mean"] + delta / n).alias("mean"), (m["m2"] + delta * (delta - delta / n)).alias("m2"))
 
+    zero = F.lit(0.0)
+    return F.aggregate(F.filter(values, lambda x: x.isNotNull()), F.struct(zero.alias("n"), zero.alias("sum"), zero.alias("mean"), zero.alias("m2")), add)
 
-def hourly_error_counts_builder(spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
-    def build(raw: DataFrame) -> DataFrame:
-        errs = raw.filter(F.col("errorID").isin(list(spec.error_codes)))
-        hour = floor_to_hour(spec.time)
-        counts = errs.groupBy(spec.key, hour.alias("hour")).agg(
-            *[F.count_if(F.col("errorID") == F.lit(c)).cast("long").alias(f"{c}count") for c in spec.error_codes]
-        )
-        return counts.withColumn(CLOSE, F.timestamp_add("HOUR", F.lit(1), F.col("hour")))
 
-    return build
+def _frame_moments(frame: Callable[[Column], Column], value: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    return lambda at: _moments(F.transform(frame(at), value))
 
 
-def features_builder(maint: DataFrame, machines: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> Callable[[DataFrame], DataFrame]:
-    def build(raw: DataFrame) -> DataFrame:
-        tel = raw.filter("is_reading").select(spec.key, spec.time, *spec.signals)
-        err = raw.filter("not is_reading").select(spec.time, spec.key, "errorID")
-        return assembled_features(tel, err, maint, machines, spec).withColumn(CLOSE, F.col(spec.time))
+def window_features(hours: Column, end: Column, spec: FleetSpec = DEFAULT_SPEC) -> dict[str, Column]:
+    """The sensor features and error counts of the bucket that ends at hour ``end``.
 
-    return build
+    ``hours`` has the machine's hours that the bucket's trailing frames reach, in order. The rules
+    are those of the batch table: 24-hour values count only if every hour of the frame has one, and the
+    bucket takes them at its first hour where they exist.
+    """
+    n = spec.frame_hours
+    bucket = F.filter(hours, lambda h: h[HOUR] >= end - spec.bucket_hours)
+    frame = lambda at: F.filter(hours, lambda h: (h[HOUR] > at[HOUR] - n) & (h[HOUR] <= at[HOUR]))
+    field = lambda name: lambda h: h[name]
+    mean = lambda m: F.try_divide(m["sum"], m["n"])
+    deviation = lambda m: F.when(m["n"] > 1, F.sqrt(m["m2"] / (m["n"] - 1)))
+    out = {}
+    for s in spec.signals:
+        own = _moments(F.transform(bucket, field(s)))
+        frames = F.transform(bucket, _frame_moments(frame, field(s)))
+        full = F.get(F.filter(frames, lambda m: m["n"] == n), F.lit(0))
+        out |= {spec.mean_3h(s): mean(own), spec.sd_3h(s): deviation(own), spec.mean_24h(s): mean(full), spec.sd_24h(s): deviation(full)}
+    whole = F.get(F.filter(F.transform(bucket, frame), lambda f: F.size(f) == n), F.lit(0))
+    for column in spec.error_count_columns:
+        out[column] = F.aggregate(F.transform(whole, field(column)), F.lit(0).cast("long"), lambda a, b: a + b)
+    return out
 
 
 def stream_features(
-    spark: SparkSession,
-    events: DataFrame,
-    maint: DataFrame,
-    machines: DataFrame,
-    store: str,
-    output: str,
-    checkpoint: str,
-    lateness: dt.timedelta = DEFAULT_LATENESS,
-    drain: bool = False,
-    spec: FleetSpec = DEFAULT_SPEC,
-    feeds: Sequence[str] = ("is_reading", "not is_reading"),
+    spark: SparkSession, readings: str, errors: str, maint: DataFrame, machines: DataFrame, output: str, checkpoint: str,
+    lateness: str = DEFAULT_LATENESS, drain: bool = False, max_files: int | None = 1, spec: FleetSpec = DEFAULT_SPEC,
 ) -> DataFrame:
     """Live 27-feature rows from readings and errors, appended when their bucket closes.
 
-    A bucket closes when both readings and errors have moved the allowed lateness past
-    it. Where ``events`` has readings alone, pass ``feeds=("is_reading",)``.
+    A bucket closes when both feeds have moved the allowed lateness past it. An hour goes into the
+    windows of all buckets whose trailing frames reach it, as one small row.
     """
-    return emit_closed_windows(
-        spark, events, features_builder(maint, machines, spec), store, output, checkpoint,
-        lateness, FEATURE_LOOKBACK, drain, spec.time, feeds,
-    )
-
-
-def stream_bucket_statistics(
-    spark: SparkSession, readings: DataFrame, store: str, output: str, checkpoint: str,
-    lateness: dt.timedelta = DEFAULT_LATENESS, drain: bool = False, spec: FleetSpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """3-hour bucket means and deviations of hourly values, appended when the bucket closes."""
-    return emit_closed_windows(
-        spark, readings, bucket_statistics_builder(spec), store, output, checkpoint,
-        lateness, dt.timedelta(hours=spec.bucket_hours), drain, spec.time,
-    )
-
-
-def stream_error_counts(
-    spark: SparkSession, errors: DataFrame, store: str, output: str, checkpoint: str,
-    lateness: dt.timedelta = DEFAULT_LATENESS, drain: bool = False, spec: FleetSpec = DEFAULT_SPEC,
-) -> DataFrame:
-    """Counts of each known error type per machine and hour, final once the hour closes."""
-    return emit_closed_windows(
-        spark, errors, hourly_error_counts_builder(spec), store, output, checkpoint,
-        lateness, dt.timedelta(hours=1), drain, spec.time,
-    )
+    hours = _hours(spark, readings, errors, lateness, max_files, spec).withColumn(HOUR, hour_index(_zone_free("window.start")))
+    reach = spec.frame_hours + spec.bucket_hours
+    row = F.struct(HOUR, *spec.signals, *spec.error_count_columns)
+    windows = hours.groupBy(spec.key, F.window("window", f"{reach} hours", f"{spec.bucket_hours} hours")).agg(F.array_sort(F.collect_list(row)).alias("_hours"))
+    windows = windows.withColumn(spec.time, _zone_free("window.end")).drop("window")
+    found = windows.select(spec.key, spec.time, *[c.alias(name) for name, c in window_features(F.col("_hours"), hour_index(spec.time), spec).items()])
+    found = found.dropna(subset=spec.sensor_features)
+    # A machine has few replacements, so they fit in one row that its buckets look up.
+    replaced = counted_replacements(maint, spec).groupBy(spec.key).agg(*[F.collect_list(F.when(F.col("comp") == F.lit(c), F.col(spec.time))).alias(f"_{c}") for c in spec.components])
+    aged = found.join(replaced, spec.key, "left").join(machines.select(spec.key, "model", "age"), spec.key, "left")
+    last = lambda c: F.array_max(F.filter(f"_{c}", lambda t: t <= F.col(spec.time)))
+    closed = aged.withColumns({c: days_between(last(c), spec.time) for c in spec.components}).select(feature_columns(spec))
+
+    def rest(open_: Column) -> DataFrame:
+        return assembled_features(_files(spark, readings, "telemetry"), _files(spark, errors, "errors"), maint, machines, spec).filter(open_)
+
+    return _run(closed, output, checkpoint, spec.time, rest if drain else None)
