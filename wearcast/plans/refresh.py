@@ -1,179 +1,93 @@
-"""Keeping the labeled feature table current by merging raw increments.
-
-A :class:`FeatureStore` lives in one folder:
-
-* ``raw/<table>/increment=<id>``: the raw rows of every merged increment;
-* ``table/version=<n>``: complete versions of the labeled feature table;
-* ``log/<n>``: one commit record per merged increment (increment id, version).
-
-Merging an increment recomputes only what it can change. For each machine it
-finds the earliest bucket label the increment can affect: new readings or errors
-change buckets after their time, a replacement changes ages from its time on, a
-failure relabels rows up to its own, and a machine row changes all of that
-machine's rows; the start then moves back over the seven stored rows before it,
-whose look-ahead reaches the changed rows. Those rows are rebuilt from the raw store
-(readings and errors from two days before, every replacement and failure of the
-machine), the rest of the previous version is kept, and the result is written as
-the next version before its commit record. Features depend on 27 h of readings
-before a label and labels on the next seven rows, so the rebuilt rows equal a full
-rebuild. Re-running a merged increment does nothing; a run stopped before its
-commit record is simply run again and overwrites its partial output.
+"""Keeping the labeled feature table current while raw rows keep arriving.
+
+Raw rows arrive as files in a folder for each table. A streaming query notices new files and
+rebuilds only the days that they can change: from the day of the earliest row that depends on
+them to the newest one. The table is partitioned by day, and dynamic partition overwrite
+replaces those days alone, so all others keep their files.
+
+The query's checkpoint knows which files have been merged. A run that is stopped repeats its
+last batch, and since days are always rebuilt from the raw files, the result is the same.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from wearcast.functions.columns import ntz_literal
 from wearcast.operators import splits
 from wearcast.plans import features
 from wearcast.plans.feature_job import TRAIN_CUTOFF, VALIDATE_CUTOFF
 from wearcast.session import materialize
-from wearcast.sources.raw import RAW_TABLES, SCHEMAS
+from wearcast.sources.raw import SCHEMAS
 from wearcast.spec import DEFAULT_SPEC, FleetSpec
 
-LOOKBACK_HOURS = 48
-# Day folder column of the raw store.
-DAY = "_day"
-# Stand-in for "every row of the machine" when its dimension row changes.
-BEGINNING = "1900-01-01 00:00:00"
-
-
-class FeatureStore:
-    def __init__(self, spark: SparkSession, root: str, spec: FleetSpec = DEFAULT_SPEC):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.spec = spec
-
-    # ---- commit log -------------------------------------------------------
-    def commits(self) -> list[dict]:
-        try:
-            rows = self.spark.read.text(f"{self.root}/log/*").collect()
-        except AnalysisException:
-            return []
-        return sorted((json.loads(r[0]) for r in rows), key=lambda c: c["version"])
-
-    def merged(self) -> list[str]:
-        return [c["increment"] for c in self.commits()]
-
-    def _commit(self, increment: str, version: int) -> None:
-        record = json.dumps({"increment": increment, "version": version})
-        self.spark.createDataFrame([(record,)], "value string").coalesce(1).write.mode("overwrite").text(
-            f"{self.root}/log/{version:08d}"
-        )
-
-    # ---- data -------------------------------------------------------------
-    def raw(self, table: str) -> DataFrame:
-        try:
-            df = self.spark.read.parquet(f"{self.root}/raw/{table}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], SCHEMAS[table])
-        cols = [f.name for f in SCHEMAS[table].fields]
-        return df.select(*cols, *([DAY] if DAY in df.columns else []))
-
-    def table(self, version: int | None = None) -> DataFrame | None:
-        commits = self.commits()
-        if not commits:
-            return None
-        v = version if version is not None else commits[-1]["version"]
-        return self.spark.read.parquet(f"{self.root}/table/version={v}")
-
-    def current(self, train_cutoff: str | None = TRAIN_CUTOFF, validate_cutoff: str | None = VALIDATE_CUTOFF) -> DataFrame:
-        """The latest version with its split (fixed cutoffs, or the 70/15/15 fallback)."""
-        t = self.table()
-        return splits.chronological_split(t, train_cutoff, validate_cutoff, self.spec.time)
-
-    # ---- merging ------------------------------------------------------------
-    def _affected_from(self, inc: dict[str, DataFrame], previous: DataFrame | None) -> DataFrame:
-        """Per machine, the earliest bucket label the increment can change."""
-        s = self.spec
-        parts = []
-        for table in ("telemetry", "errors", "maint", "failures"):
-            if table in inc:
-                parts.append(inc[table].groupBy(s.key).agg(F.min(s.time).alias("_from")))
-        if "machines" in inc:
-            parts.append(inc["machines"].select(s.key, F.lit(BEGINNING).cast("timestamp_ntz").alias("_from")))
-        u = parts[0]
-        for p in parts[1:]:
-            u = u.unionByName(p)
-        start = u.groupBy(s.key).agg(F.min("_from").alias("_from"))
-        if previous is None:
-            return start
-        # A stored row looks ahead over its machine's next seven rows, so new or
-        # relabeled rows from ``_from`` on can change the seven rows before it.
-        rows = previous.select(s.key, s.time).distinct().join(start, s.key).filter(F.col(s.time) < F.col("_from"))
-        w = Window.partitionBy(s.key).orderBy(F.desc(s.time))
-        earlier = (
-            rows.withColumn("_r", F.row_number().over(w))
-            .filter(F.col("_r") <= s.horizon_steps)
-            .groupBy(s.key)
-            .agg(F.min(s.time).alias("_back"))
-        )
-        return start.join(earlier, s.key, "left").select(
-            s.key, F.least(F.col("_from"), F.coalesce(F.col("_back"), F.col("_from"))).alias("_from")
-        )
-
-    def merge(self, increment: str, tables: dict[str, DataFrame]) -> bool:
-        """Merges one increment; returns False when it was merged before."""
-        s = self.spec
-        if increment in self.merged():
-            return False
-        for name, df in tables.items():
-            w = df.write.mode("overwrite")
-            if s.time in df.columns:
-                # Day folders let a merge read only the recent readings it needs.
-                df = df.withColumn(DAY, F.to_date(s.time))
-                w = df.write.mode("overwrite").partitionBy(DAY)
-            w.parquet(f"{self.root}/raw/{name}/increment={increment}")
-        inc = {
-            # The declared schema also reads an increment that brought no rows.
-            name: self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.root}/raw/{name}/increment={increment}").select(
-                *tables[name].columns
-            )
-            for name in tables
-        }
-        commits = self.commits()
-        previous = self.table() if commits else None
-        version = (commits[-1]["version"] + 1) if commits else 0
-        affected = materialize(self._affected_from(inc, previous))
-        raw = {t: self.raw(t) for t in RAW_TABLES}
-        lookback = F.timestamp_add("HOUR", F.lit(-LOOKBACK_HOURS), F.col("_from"))
-        earliest = affected.agg(F.min("_from")).collect()[0][0]
-        floor_day = (earliest - dt.timedelta(hours=LOOKBACK_HOURS)).date() if earliest else None
-
-        def near(df: DataFrame) -> DataFrame:
-            if floor_day is not None and DAY in df.columns:
-                # A static bound on the day folders prunes the history before the
-                # earliest affected machine's look-back.
-                df = df.filter(F.col(DAY) >= F.lit(floor_day))
-            return df.join(affected, s.key).filter(F.col(s.time) >= lookback).drop("_from")
-
-        def whole(df: DataFrame) -> DataFrame:
-            return df.join(affected.select(s.key), s.key)
-
-        def plain(df: DataFrame) -> DataFrame:
-            return df.drop(DAY) if DAY in df.columns else df
-
-        rebuilt = features.labeled_features(
-            plain(near(raw["telemetry"])),
-            plain(near(raw["errors"])),
-            plain(whole(raw["maint"])),
-            plain(whole(raw["machines"])),
-            plain(whole(raw["failures"])),
-            s,
-        )
-        rebuilt = rebuilt.join(affected, s.key).filter(F.col(s.time) >= F.col("_from")).drop("_from")
-        if previous is None:
-            new = rebuilt
-        else:
-            keep = previous.join(affected, s.key, "left").filter(
-                F.col("_from").isNull() | (F.col(s.time) < F.col("_from"))
-            ).drop("_from")
-            new = keep.unionByName(rebuilt.select(*keep.columns))
-        new.write.mode("overwrite").parquet(f"{self.root}/table/version={version}")
-        self._commit(increment, version)
-        return True
+FEEDS = ("telemetry", "errors", "maint", "failures")
+DAY = "day"
+
+
+def _stored(spark: SparkSession, table: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(table)
+    except AnalysisException:
+        return None
+
+
+def first_changed(new: DataFrame, stored: DataFrame | None, spec: FleetSpec = DEFAULT_SPEC) -> dt.datetime | None:
+    """The time of the earliest feature row that the ``new`` raw rows (key and time) can change.
+
+    A raw row changes feature rows of its machine from its own time on, and the labels of the
+    seven rows before those, which look ahead to them.
+    """
+    start = materialize(new.filter(F.col(spec.time).isNotNull()).groupBy(spec.key).agg(F.min(spec.time).alias("_from")))
+    first = start.agg(F.min("_from")).first()[0]
+    if stored is None or first is None:
+        return first
+    before = stored.select(spec.key, spec.time).distinct().join(start, spec.key).filter(F.col(spec.time) < F.col("_from"))
+    rank = F.row_number().over(Window.partitionBy(spec.key).orderBy(F.desc(spec.time)))
+    earlier = before.withColumn("_rank", rank).filter(F.col("_rank") <= spec.horizon_steps).agg(F.min(spec.time)).first()[0]
+    return min(first, earlier) if earlier else first
+
+
+def refresh_features(
+    spark: SparkSession, feeds: str, machines: DataFrame, table: str, checkpoint: str, max_files: int | None = None, spec: FleetSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Merges all files that arrived below ``feeds`` since the last run into ``table``, and returns it.
+
+    ``feeds`` has a folder of Parquet files for each of telemetry, errors, maint and failures.
+    With ``max_files``, so many new files of each are merged at a time.
+    """
+
+    def arriving(name: str) -> DataFrame:
+        reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+        reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+        return reader.parquet(f"{feeds}/{name}").select(spec.key, spec.time)
+
+    def merge(new: DataFrame, _: int) -> None:
+        changed = first_changed(new, _stored(spark, table), spec)
+        if changed is None:
+            return
+        day = changed.replace(hour=0, minute=0, second=0, microsecond=0)
+        raw = {name: spark.read.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(f"{feeds}/{name}") for name in FEEDS}
+        # A bucket reads back over its own hours and its trailing frames.
+        since = F.col(spec.time) >= ntz_literal(day - dt.timedelta(hours=spec.frame_hours + spec.bucket_hours))
+        rows = features.labeled_features(raw["telemetry"].filter(since), raw["errors"].filter(since), raw["maint"], machines, raw["failures"], spec)
+        rows = rows.filter(F.col(spec.time) >= ntz_literal(day)).withColumn(DAY, F.to_date(spec.time))
+        rows.repartition(DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(table)
+
+    arrivals = reduce(DataFrame.union, map(arriving, FEEDS))
+    arrivals.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    found = _stored(spark, table)
+    if found is None:
+        empty = {name: spark.createDataFrame([], SCHEMAS[name]) for name in FEEDS}
+        return features.labeled_features(empty["telemetry"], empty["errors"], empty["maint"], machines, empty["failures"], spec)
+    return found.drop(DAY)
+
+
+def with_splits(table: DataFrame, train_cutoff: str | None = TRAIN_CUTOFF, validate_cutoff: str | None = VALIDATE_CUTOFF, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
+    """The feature table with its chronological split, as the feature job gives it."""
+    return splits.chronological_split(table, train_cutoff, validate_cutoff, spec.time)
