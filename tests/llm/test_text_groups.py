@@ -6,12 +6,14 @@ import hashlib
 import itertools
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from wearcast.llm import decontamination, near_duplicates
+from wearcast.llm import decontamination, groups, near_duplicates
 from wearcast.llm.fm_index import FmIndex
 from wearcast.llm.graph import connected_components
 from wearcast.llm.text import ALPHANUMERIC, SPACED, text_slices, words_of
@@ -111,6 +113,19 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected_groups(rows)
 
 
+def test_near_copies_of_one_text_are_compared_once(spark, monkeypatch):
+    """Each full set of a large group is sent once, and the shared member once for each block."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    sent = []
+    plain = groups._dealt
+    monkeypatch.setattr(groups, "_dealt", lambda rows, key: (sent.append((key, rows.count())), plain(rows, key))[1])
+    words = sentences(9, 1)[0].split() * 3
+    rows = [(i, " ".join([*words, f"copy{i}"]), None, None, None) for i in range(120)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r["component_id"] for r in found} == {0} and len(found) == 120
+    assert sum(n for key, n in sent if key == "component") <= 120 + 6
+
+
 def test_one_of_each_group_stays_and_other_columns_are_untouched(spark):
     text = sentences(7, 2)
     rows = [(3, text[0], 1), (2, text[0].upper(), 2), (2, text[0].upper(), 2), (None, text[1], 3), (None, None, 4), (5, None, 5), (6, "", 6)]
@@ -159,3 +174,33 @@ def test_spans_are_characters_of_the_text(spark):
     (row,) = found.collect()
     assert [text[s["start"] : s["end"]] for s in row["spans"]] == [passage.strip()]
     assert decontamination.find_contamination(spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_cut_texts_have_no_passage_left(spark):
+    word = lambda k: f"wörd{k}"
+    item = " ".join(map(word, range(40)))
+    plain = " ".join(f"other{k}" for k in range(900))
+    passage = " ".join(map(word, range(5, 25)))
+    texts = {1: f"{plain}. {passage}! {plain}", 2: plain, 3: f"{passage} {plain} {passage}, {plain}", 4: None, 5: "", 6: item}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontamination.find_contamination(docs, spark.createDataFrame([("a", item)], "item_id string, text string"))
+    cut = found.select("doc_id", decontamination.without_spans(F.col("text"), F.col("spans")).alias("text"))
+    again = {r.doc_id: r for r in decontamination.find_contamination(cut, spark.createDataFrame([("a", item)], "item_id string, text string")).collect()}
+    assert all(r.n_hit == 0 for r in again.values())
+    assert {k: r.text for k, r in again.items()} == {1: f"{plain}. \n! {plain}", 2: plain, 3: f"\n {plain} \n, {plain}", 4: None, 5: "", 6: "\n"}
+
+
+def test_overlapping_spans_are_cut_once(spark):
+    row = spark.range(1).select(F.expr("array(named_struct('first_word', 3L, 'last_word', 5L, 'start', 4L, 'end', 7L), named_struct('first_word', 1L, 'last_word', 4L, 'start', 1L, 'end', 5L))").alias("spans"))
+    assert row.select(decontamination.without_spans(F.lit("äbcdefghi"), F.col("spans"))).first()[0] == "ä\nhi"
+
+
+def test_passages_of_many_items_stay_small():
+    rng = np.random.default_rng(5)
+    texts = [" ".join(map(str, rng.integers(0, 10**6, 600))) for _ in range(1000)]
+    tracemalloc.start()
+    passages = decontamination.Passages.of(pa.table({"id": [str(i) for i in range(1000)], "text": texts}), 13)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(passages.phrases) == 588_000 and passages.items_of(np.arange(3))
+    assert peak < 32 * sum(map(len, texts))

@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.fm_index import FmIndex
-from wearcast.llm.text import ALPHANUMERIC, text_slices, words_of
+from wearcast.llm.text import ALPHANUMERIC, run_hashes, text_slices, words_of
 
 #: Bytes of item texts searched for at once; more items take further passes over the documents.
 ITEM_BYTES = 32 << 20
@@ -30,31 +30,57 @@ SHARD_WORDS = 4 << 20
 _SPAN = "struct<first_word:bigint,last_word:bigint,start:bigint,end:bigint>"
 
 
+@dataclass
+class Windows:
+    """Runs of item words, each given by its first place in ``numbers``; works as a matrix of word numbers."""
+
+    numbers: np.ndarray
+    starts: np.ndarray
+    shape: tuple[int, int]
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def __getitem__(self, place: tuple[np.ndarray, int]) -> np.ndarray:
+        rows, k = place
+        return self.numbers[self.starts[rows] + k].astype(np.int64)
+
+
 @dataclass
 class Passages:
-    """Distinct passages as rows of word numbers (from 1), and the items that have each."""
+    """Distinct passages as runs of word numbers (from 1), and the items that have each.
+
+    Passage p is in the items owners[p]:owners[p + 1] of ``item``, which are places in ``ids``.
+    """
 
     vocabulary: np.ndarray
-    phrases: np.ndarray
+    phrases: Windows
     lengths: np.ndarray
-    items: list[list[str]]
+    owners: np.ndarray
+    item: np.ndarray
+    ids: list[str]
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> Passages:
-        ids = [str(x) for x in items.column(0).to_pylist()]
-        found: dict[tuple[int, ...], set[str]] = {}
-        for low, _, data, offsets in text_slices(items.column(1)):
+        ids, hashes, sizes = [str(x) for x in items.column(0).to_pylist()], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for _, _, data, offsets in text_slices(items.column(1)):
             words = words_of(data, offsets, ALPHANUMERIC)
-            for k, (a, b) in enumerate(zip(words.first[:-1].tolist(), words.first[1:].tolist(), strict=True)):
-                own = words.hashes[a:b].tolist()
-                for i in range(max(1, len(own) - window + 1) if own else 0):
-                    found.setdefault(tuple(own[i : i + window]), set()).add(ids[low + k])
-        lengths = np.array([len(x) for x in found], dtype=np.int64)
-        flat = np.array([w for x in found for w in x], dtype=np.uint64)
-        vocabulary, numbers = np.unique(flat, return_inverse=True)
-        phrases = np.zeros((len(found), window), dtype=np.int64)
-        phrases[np.arange(window) < lengths[:, None]] = numbers + 1
-        return cls(vocabulary, phrases, lengths, [sorted(x) for x in found.values()])
+            hashes.append(words.hashes)
+            sizes.append(np.diff(words.first))
+        hashes, sizes = np.concatenate(hashes), np.concatenate(sizes)
+        count = np.where(sizes > 0, np.maximum(1, sizes - window + 1), 0)
+        item = np.repeat(np.arange(len(sizes)), count)
+        starts = np.arange(len(item)) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(count) + count, count)
+        lengths = np.minimum(sizes, window)[item]
+        _, first, passage = np.unique(run_hashes(hashes, starts, lengths), return_index=True, return_inverse=True)
+        pairs = np.unique(passage * max(1, len(ids)) + item)
+        owners = np.searchsorted(pairs, np.arange(len(first) + 1) * max(1, len(ids)))
+        vocabulary, numbers = np.unique(hashes, return_inverse=True)
+        phrases = Windows((numbers + 1).astype(np.int32), starts[first].astype(np.int32), (len(first), window))
+        return cls(vocabulary, phrases, lengths[first], owners, (pairs % max(1, len(ids))).astype(np.int32), ids)
+
+    def items_of(self, passages: np.ndarray) -> list[str]:
+        return sorted({self.ids[i] for p in passages.tolist() for i in self.item[self.owners[p] : self.owners[p + 1]].tolist()})
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         """Word numbers; 0 for words that no item has."""
@@ -121,7 +147,7 @@ def _scan(texts: pa.Array, passages: Passages) -> tuple[np.ndarray, list[list[di
             text = np.searchsorted(words.first, begins[inside] - base, side="right") - 1
             for k in np.unique(text).tolist():
                 own = inside[text == k]
-                items[low + k] = sorted({x for p in np.unique(phrase[own]).tolist() for x in passages.items[p]})
+                items[low + k] = passages.items_of(np.unique(phrase[own]))
                 a, b = np.sort(begins[own]) - base, np.sort(ends[own]) - base
                 # Sorted by their first words, passages split where the next begins after all before have ended.
                 gaps = np.flatnonzero(a[1:] > b[:-1])
@@ -189,6 +215,19 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
     return rows.select(*[F.col(f"_kept{i}").alias(c) for i, c in enumerate(keep) if c not in clash], *[x.alias(c) for c, x in found.items()])
 
 
+def without_spans(text: Column, spans: Column) -> Column:
+    """``text`` with a line end in place of each span, or of spans that overlap; null stays null."""
+
+    def cut(done: Column, span: Column) -> Column:
+        gap = F.greatest(span["start"] - done["at"], F.lit(0))
+        piece = F.when(span["start"] < done["at"], F.lit("")).otherwise(F.concat(F.substring(text, done["at"].cast("int") + 1, gap.cast("int")), F.lit("\n")))
+        return F.struct(F.concat(done["text"], piece).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
+    rest = lambda done: F.concat(done["text"], F.substring(text, done["at"].cast("int") + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(F.array_sort(spans), start, cut, rest)).otherwise(text)
+
+
 def contaminated(least_share: int = 20):
     """Whether any words are hit, and at least one in ``least_share`` of all."""
     return (F.col("n_hit") > 0) & (least_share * F.col("n_hit") >= F.col("n_words"))

@@ -1,15 +1,18 @@
-"""Walks over sorted rows group by group, and splits large groups into pairs of blocks."""
+"""Walks over sorted rows group by group, and ties the members of groups of any size."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.llm.graph import connected_components
+from wearcast.session import materialize
+
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Cuts a partition that is sorted by ``keys`` into batches of whole groups.
@@ -43,15 +46,46 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iter
         yield joined(held), np.array([0, sum(x.num_rows for x in held)], dtype=np.int64)
 
 
-def in_block_pairs(rows: DataFrame, key: str, member: str, size: Column, block: int) -> DataFrame:
-    """Deals groups out so that any two members of a group meet, in groups of 2 * ``block`` rows or so.
+def small_enough(rows: DataFrame, most: int = 2_000_000) -> DataFrame:
+    """``rows`` marked for a broadcast join if there are ``most`` at most; with more of them, both sides are shuffled."""
+    return F.broadcast(rows) if rows.count() <= most else rows
+
+
+def tie_members(rows: DataFrame, key: str, ties: Callable[[DataFrame], DataFrame], block: int) -> DataFrame:
+    """Pairs (a, b) that connect the same members of each group as all its links do.
+
+    ``rows`` has ``key``, the group's size n, the member's id and what ``ties`` compares. ``ties`` gets
+    groups of up to 2 * ``block`` rows, sorted by ``key``, _i and _j within partitions, and
+    returns pairs that connect what is linked in each.
 
-    ``size`` is the size of a row's group. A group of up to ``block`` members stays whole;
-    a larger one is hashed into blocks, and each pair of blocks becomes a group of its own.
-    The result is sorted by ``key``, _i and _j within partitions.
+    A group of up to ``block`` members is compared as a whole. A larger one is dealt into blocks,
+    each joined by the group's first member, which mostly ties all near copies together
+    at once. Only members that are still apart from it are then compared with everyone.
     """
-    blocks = F.ceil(size / block).cast("int")
-    mine = F.pmod(F.xxhash64(member), blocks).cast("int")
-    rows = rows.withColumn("_mine", mine).withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    rows = rows.withColumn("_i", F.least("_mine", "_other")).withColumn("_j", F.greatest("_mine", "_other")).drop("_mine", "_other")
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    own = rows.withColumn("_i", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn("_j", F.lit(-1))
+    large = materialize(own.where(F.col("n") > block))
+    if not large.limit(1).count():
+        return ties(_dealt(own, key))
+    first = large.groupBy(key).agg(F.min("id").alias("id"))
+    pivots = large.join(first, [key, "id"]).dropDuplicates([key])
+    everywhere = pivots.withColumn("_i", F.explode(F.sequence(F.lit(0), blocks - 1))).select(own.columns)
+    begun = materialize(ties(_dealt(own.where(F.col("n") <= block).unionByName(large).unionByName(everywhere), key)))
+
+    united = connected_components(begun).withColumnRenamed("component", "_tied")
+    centre = first.join(united, "id", "left").select(key, F.coalesce("_tied", "id").alias("_centre"))
+    apart = large.select(key, "id").join(united, "id", "left").join(centre, key)
+    apart = materialize(apart.where(F.coalesce("_tied", "id") != F.col("_centre")).select(key, "id"))
+    if not apart.limit(1).count():
+        return begun
+    # Each block of the members apart meets each block of all.
+    left = materialize(apart.groupBy(key).agg(F.ceil(F.count("*") / block).cast("int").alias("_left")))
+    meeting = large.join(left, key)
+    every = meeting.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_left") - 1)))
+    some = meeting.join(apart, [key, "id"], "left_semi").withColumn("_j", F.pmod(F.xxhash64("id", F.lit(1)), F.col("_left")).cast("int"))
+    some = some.withColumn("_i", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return begun.union(ties(_dealt(every.select(own.columns).unionByName(some.select(own.columns)), key)))
+
+
+def _dealt(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key, "_i", "_j").sortWithinPartitions(key, "_i", "_j")

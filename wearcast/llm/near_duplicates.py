@@ -12,7 +12,8 @@ sets are similar enough; linked documents, also over others, form a group.
    for each set at most, and never all pairs.
 4. Within the groups found so far, the full sets decide which links hold.
 
-Groups larger than a block are split into pairs of blocks, so no task gets a whole group.
+Groups larger than a block are dealt into blocks that share one member. That ties near copies
+together in one step, so a group's cost grows with its size, and no task gets a whole group.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.graph import connected_components
-from wearcast.llm.groups import in_block_pairs, whole_groups
+from wearcast.llm.groups import small_enough, tie_members, whole_groups
 from wearcast.llm.text import SPACED, mix, text_slices, words_of
 from wearcast.session import materialize
 
@@ -126,11 +127,14 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
 
     Words are runs without ASCII white space, A-Z as a-z. Documents are linked if
     100 * shared >= ``percent`` * all of their distinct shingles of ``width`` words.
+    ``percent`` is 85 or more, which the bands are made for.
     component_id is the smallest doc_id in the group; that document is kept. Documents
     without words have no shingles and are groups of their own. Rows with one doc_id count
     as one document. A document without id is kept, with a null component_id, unless
     its set equals that of another one.
     """
+    if percent < 85:
+        raise ValueError("the bands would miss many pairs less than 85 percent alike")
     most = most_differing_bits(max(0.0, percent / 100 - MARGIN))
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
@@ -165,9 +169,9 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
                 to[a:b] = ids[a:b][_tied(_alike_by_sketch(sketches[a:b], most))]
             yield pa.RecordBatch.from_pydict({"a": ids[to != ids], "b": to[to != ids]})
 
-    candidates = in_block_pairs(members, "key", "id", F.col("n"), BLOCK).select("key", "_i", "_j", "id", "sketch").mapInArrow(tied_by_sketch, "a bigint, b bigint")
-    groups = connected_components(candidates)
-    groups = groups.join(materialize(groups.groupBy("component").agg(F.count("*").alias("n"))), "component")
+    by_sketch = lambda rows: rows.select("key", "_i", "_j", "id", "sketch").mapInArrow(tied_by_sketch, "a bigint, b bigint")
+    groups = connected_components(tie_members(members, "key", by_sketch, BLOCK))
+    groups = small_enough(materialize(groups.join(groups.groupBy("component").agg(F.count("*").alias("n")), "component")))
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,8 +189,8 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
             yield pa.RecordBatch.from_pydict({"a": ids[to != ids], "b": to[to != ids]})
 
     full = texts.join(groups, texts["doc_id"] == groups["id"]).select("component", "n", "id", "text").where("text is not null").mapInArrow(with_sets, "component bigint, n bigint, id bigint, set binary").where("length(set) > 0")
-    links = in_block_pairs(full, "component", "id", F.col("n"), BLOCK).select("component", "_i", "_j", "id", "set").mapInArrow(tied_by_set, "a bigint, b bigint")
-    linked = connected_components(links)
+    by_set = lambda rows: rows.select("component", "_i", "_j", "id", "set").mapInArrow(tied_by_set, "a bigint, b bigint")
+    linked = connected_components(tie_members(materialize(full), "component", by_set, BLOCK))
 
     least = sets.select("d1", "d2", "id").join(linked, "id", "left").select("d1", "d2", F.coalesce("component", "id").alias("component_id"))
     rows = found.select("doc_id", "n_shingles", "d1", "d2").join(materialize(least), ["d1", "d2"], "left")
@@ -196,6 +200,6 @@ def near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) ->
 
 def without_near_duplicates(documents: DataFrame, percent: int = 85, width: int = 5) -> DataFrame:
     """``documents`` with one of each group left; rows with one doc_id are reduced to one."""
-    dropped = near_duplicates(documents, percent, width).where("not kept").select("doc_id").distinct()
-    left = documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
+    dropped = materialize(near_duplicates(documents, percent, width).where("not kept").select("doc_id").distinct())
+    left = documents.join(small_enough(dropped), "doc_id", "left_anti").select(documents.columns)
     return left.withColumn("_unnamed", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).dropDuplicates(["doc_id", "_unnamed"]).drop("_unnamed")

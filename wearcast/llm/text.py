@@ -109,6 +109,14 @@ def sequence_hashes(hashes: np.ndarray, most: int) -> list[np.ndarray]:
     return [mix((sums[n:] - sums[: max(0, len(sums) - n)]) * down[: max(0, len(sums) - n)] + np.uint64(n)) for n in range(1, most + 1)]
 
 
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Fingerprints of the runs of ``lengths`` words from ``starts`` on."""
+    up, down = _POWERS.upto(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[starts + lengths] - sums[starts]) * down[starts] + lengths.astype(np.uint64))
+
+
 def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cuts a string column into slices of about ``most`` bytes; null counts as empty.
 
