@@ -17,25 +17,34 @@ from wearcast.session import work_dir
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the quality classifier rejects."""
+    """Drops documents that the quality classifier rejects; null and empty texts are judged too, repeated rows alike."""
     rules = quality.train(docs, table(spark, data_dir, "labels"), ~quality.held_out())
     return quality.score_quality(docs, rules, score="_chance").where(F.col("_chance") >= 0.5).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leaves one document of each group of near duplicates."""
+    """Leaves one document of each group of near duplicates, and every document without words."""
     return near_duplicates.without_near_duplicates(docs)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents of which a twentieth or more is text of benchmark items."""
+    """Drops documents of which a twentieth or more is text of benchmark items, and cuts the passages out of all others.
+
+    A cut document's ``n_chars``, if there is one, is counted anew. Null and empty texts stay, and
+    repeated rows are treated alike.
+    """
     rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    found = decontamination.find_contamination(rows, table(spark, data_dir, "benchmark"), keep=["row"])
-    return found.where(~decontamination.contaminated()).select("row.*")
+    found = decontamination.find_contamination(rows, table(spark, data_dir, "benchmark"), keep=["row"]).where(~decontamination.contaminated())
+    found = found.select("row.*", F.size("spans").alias("_cuts"), decontamination.without_spans(F.col("row.text"), F.col("spans")).alias("_left"))
+    renewed = {"text": F.col("_left"), "n_chars": F.when(F.col("_cuts") > 0, F.length("_left").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")) if "n_chars" in docs.columns else None}
+    return found.select(*[renewed[c].alias(c) if c in renewed else c for c in docs.columns])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeats or leaves out documents so that sources get their weights, and sorts them in training order."""
+    """Repeats or leaves out documents so that sources get their weights, and sorts them in training order.
+
+    A null or empty text is taken as often as its neighbours; a null source is one of its own.
+    """
     return mixing.training_order(docs)
 
 
