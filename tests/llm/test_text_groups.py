@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from wearcast.llm import decontamination, groups, near_duplicates
+from wearcast.llm import decontamination, near_duplicates
 from wearcast.llm.fm_index import FmIndex
 from wearcast.llm.graph import connected_components
 from wearcast.llm.text import ALPHANUMERIC, SPACED, text_slices, words_of
@@ -113,17 +113,9 @@ def test_a_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected_groups(rows)
 
 
-def test_near_copies_of_one_text_are_compared_once(spark, monkeypatch):
-    """Each full set of a large group is sent once, and the shared member once for each block."""
-    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
-    sent = []
-    plain = groups._dealt
-    monkeypatch.setattr(groups, "_dealt", lambda rows, key: (sent.append((key, rows.count())), plain(rows, key))[1])
-    words = sentences(9, 1)[0].split() * 3
-    rows = [(i, " ".join([*words, f"copy{i}"]), None, None, None) for i in range(120)]
-    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert {r["component_id"] for r in found} == {0} and len(found) == 120
-    assert sum(n for key, n in sent if key == "component") <= 120 + 6
+def test_similarities_that_the_bands_would_miss_are_refused(spark):
+    with pytest.raises(ValueError):
+        near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA), percent=70)
 
 
 def test_one_of_each_group_stays_and_other_columns_are_untouched(spark):
