@@ -82,12 +82,17 @@ def safe_ratio(num: str | Column, den: str | Column) -> Column:
     return F.coalesce(F.try_divide(_col(num).cast("double"), _col(den).cast("double")), F.lit(0.0))
 
 
-def parse_time(c: str | Column) -> Column:
-    """Text to timestamp_ntz, accepting 'yyyy-MM-dd HH:mm:ss' and the ISO 'T' form.
+def parse_time(c: str | Column, time_format: str | None = None) -> Column:
+    """Text to timestamp_ntz: in ``time_format``, else 'yyyy-MM-dd HH:mm:ss' or the ISO 'T' form.
 
-    Text that is not a valid timestamp gives NULL instead of failing the job.
+    Text that is not a valid timestamp gives NULL instead of failing the job, and so does
+    text that doesn't fit a given format in full; no other format is tried for it.
     """
-    return _col(c).try_cast("timestamp_ntz")
+    if time_format is None:
+        return _col(c).try_cast("timestamp_ntz")
+    # The JSON reader is Spark's one parser that takes a format, never fails and knows no time zone.
+    options = {"timestampNTZFormat": time_format}
+    return F.from_json(F.to_json(F.struct(_col(c).alias("t"))), "t timestamp_ntz", options)["t"]
 
 
 def ntz_literal(value) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.columns import days_between
+from wearcast.functions.columns import days_between, epoch_micros
 from wearcast.operators.timeseries import (
     HOUR,
     bucket_features,
@@ -112,11 +112,12 @@ def with_last_replacement(
     maint: DataFrame,
     spec: FleetSpec = DEFAULT_SPEC,
     prefix: str = "last_",
+    strict: bool = False,
 ) -> DataFrame:
     """Backward as-of join: for each point, the latest replacement of each component.
 
     ``points`` holds at least the key and time columns; every point row is kept
-    once. A replacement at the point's own time counts. The two inputs meet in a
+    once. A replacement at the point's own time counts, unless ``strict``. The two inputs meet in a
     union ordered per machine, so no range join or pair expansion is needed and
     the work is linear in rows.
     """
@@ -131,11 +132,9 @@ def with_last_replacement(
     u = pts.withColumn("_comp", F.lit(None).cast("string")).unionByName(
         ev, allowMissingColumns=True
     )
-    w = (
-        Window.partitionBy(spec.key)
-        .orderBy(spec.time)
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    # A strict frame ends a microsecond before the point, the finest step of a timestamp.
+    order, last = (epoch_micros(spec.time), -1) if strict else (F.col(spec.time), Window.currentRow)
+    w = Window.partitionBy(spec.key).orderBy(order).rangeBetween(Window.unboundedPreceding, last)
     out = u.select(
         "*",
         *[
@@ -155,10 +154,13 @@ def last_replacement_asof(
 
 
 def with_component_ages(
-    points: DataFrame, maint: DataFrame, spec: FleetSpec = DEFAULT_SPEC
+    points: DataFrame, maint: DataFrame, spec: FleetSpec = DEFAULT_SPEC, strict: bool = False
 ) -> DataFrame:
-    """Adds ``compN``: fractional days since that component's last replacement, NULL before one."""
-    asof = with_last_replacement(points, maint, spec, prefix="_last_")
+    """Adds ``compN``: fractional days since that component's last replacement, NULL before one.
+
+    With ``strict``, only replacements before the point's own time count.
+    """
+    asof = with_last_replacement(points, maint, spec, "_last_", strict)
     return asof.select(
         *[c for c in points.columns],
         *[days_between(f"_last_{c}", spec.time).alias(c) for c in spec.components],

@@ -20,6 +20,10 @@ from wearcast.spec import DEFAULT_SPEC, FleetSpec
 HOUR = "_hour"
 # Internal column holding the bucket end as an hour index.
 BUCKET = "_bucket"
+# Internal column holding an hour's place among the hours in which the fleet ran.
+FLEET_STEP = "_step"
+# Hours of the clock whose places are numbered together.
+AXIS_BLOCK_HOURS = 4096
 
 
 def clean_readings(telemetry: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
@@ -103,24 +107,43 @@ def hourly_readings(telemetry: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> Dat
     )
 
 
-def _frame(spec: FleetSpec) -> Window:
-    # A range frame over the hour index: hours h-23..h of the same machine. Rows
-    # are unique per machine and hour, so counting rows counts hours.
+def on_fleet_axis(grid: DataFrame) -> DataFrame:
+    """Adds ``_step``: the number of different hours before this one in which any machine has a row.
+
+    Trailing frames over ``_step`` span hours in which the fleet ran: an hour missing for all
+    machines stretches them, one missing for a single machine still empties its frames.
+    Places are counted within blocks of the clock, then moved on by the hours of earlier
+    blocks, so no task sorts the whole axis.
+    """
+    block = F.floor(F.col(HOUR) / F.lit(AXIS_BLOCK_HOURS))
+    hours = grid.select(HOUR).distinct().withColumn("_block", block)
+    # One row for each block of hours: half a year of the clock.
+    before = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = hours.groupBy("_block").count().select("_block", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_block").orderBy(HOUR)) - 1
+    axis = hours.withColumn("_within", within).join(blocks, "_block").select(HOUR, (F.col("_before") + F.col("_within")).alias(FLEET_STEP))
+    return grid.join(axis, HOUR)
+
+
+def _frame(spec: FleetSpec, axis: str = HOUR) -> Window:
+    # A range frame over the axis: steps h-23..h of the same machine. Rows are
+    # unique per machine and step, so counting rows counts steps.
     return (
         Window.partitionBy(spec.key)
-        .orderBy(HOUR)
+        .orderBy(axis)
         .rangeBetween(-(spec.frame_hours - 1), 0)
     )
 
 
-def with_trailing_signal_stats(grid: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
+def with_trailing_signal_stats(grid: DataFrame, spec: FleetSpec = DEFAULT_SPEC, axis: str = HOUR) -> DataFrame:
     """Adds ``<s>_mean_24h`` and ``<s>_sd_24h`` for every grid hour.
 
     Both are NULL unless all hours of the frame exist for the machine with a
     non-null value of the signal, so a missing hour nulls every frame that spans it
-    and frames never stretch across gaps.
+    and frames never stretch across gaps. ``axis`` is the column that counts the
+    frame's steps: hours of the clock, or those of :func:`on_fleet_axis`.
     """
-    w = _frame(spec)
+    w = _frame(spec, axis)
     n = spec.frame_hours
     cols = []
     for s in spec.signals:
@@ -130,9 +153,9 @@ def with_trailing_signal_stats(grid: DataFrame, spec: FleetSpec = DEFAULT_SPEC)
     return grid.select("*", *cols)
 
 
-def with_trailing_error_counts(grid: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
+def with_trailing_error_counts(grid: DataFrame, spec: FleetSpec = DEFAULT_SPEC, axis: str = HOUR) -> DataFrame:
     """Adds ``errorNcount_24h``: the frame's error sum, NULL unless it holds 24 grid hours."""
-    w = _frame(spec)
+    w = _frame(spec, axis)
     n = spec.frame_hours
     full = F.count(F.lit(1)).over(w) == F.lit(n)
     return grid.select(

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.operators import metrics, reliability
+from wearcast.operators import metrics, reliability, served
 from wearcast.session import work_dir
 from wearcast.sources.raw import load_tables
 from wearcast.spec import DEFAULT_SPEC as SPEC
@@ -141,3 +141,21 @@ def maintenance_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's machines expected to fail, most certain first."""
     t = load_tables(spark, data_dir, ("predictions", "maint", "machines"))
     return reliability.maintenance_worklist(t["predictions"], t["maint"], t["machines"])
+
+
+def served_probability_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether served probabilities can be taken at their word, by model version, class and tenth."""
+    t = load_tables(spark, data_dir, ("predictions", "failures"))
+    return served.probability_calibration(t["predictions"], t["failures"])
+
+
+def compare_served_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Served model versions in pairs, on the buckets that both have scored."""
+    t = load_tables(spark, data_dir, ("predictions", "failures"))
+    return served.compare_versions(t["predictions"], t["failures"])
+
+
+def unwatched_machine_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When missing readings left a machine without features, and so without predictions."""
+    t = load_tables(spark, data_dir, ("telemetry", "failures"))
+    return served.unwatched_spans(t["telemetry"], t["failures"])

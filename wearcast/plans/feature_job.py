@@ -57,9 +57,10 @@ def labeled_splits(
     train_cutoff: str | None = TRAIN_CUTOFF,
     validate_cutoff: str | None = VALIDATE_CUTOFF,
     spec: FleetSpec = DEFAULT_SPEC,
+    strict_ages: bool = False,
 ) -> DataFrame:
     """Labeled features with their split; either cutoff missing means the 70/15/15 fallback."""
-    lab = features.labeled_features_from(tables, spec)
+    lab = features.labeled_features_from(tables, spec, strict_ages)
     return splits.chronological_split(lab, train_cutoff, validate_cutoff, spec.time)
 
 
@@ -104,19 +105,22 @@ def feature_splits(
     spec: FleetSpec = DEFAULT_SPEC,
     train_cutoff: str | None = TRAIN_CUTOFF,
     validate_cutoff: str | None = VALIDATE_CUTOFF,
+    strict_ages: bool = False,
 ) -> DataFrame:
     """The written splits of ``data_dir``; a missing cutoff means the 70/15/15 fallback.
 
+    With ``strict_ages``, component ages count earlier replacements only.
+
     A finished write is used again only for the same input files and cutoffs. The
     row counts are written last, so a write without them was interrupted and is redone.
     """
-    settings = hashlib.sha1(repr((spec, train_cutoff, validate_cutoff)).encode()).hexdigest()[:12]
+    settings = hashlib.sha1(repr((spec, train_cutoff, validate_cutoff, strict_ages)).encode()).hexdigest()[:12]
     out = work_dir(spark, f"splits/{input_digest(spark, data_dir)}-{settings}")
     columns = [f.name for f in split_schema(spec).fields]
     try:
         spark.read.json(f"{out}/row_counts")
     except AnalysisException:
-        write_splits(labeled_splits(load_tables(spark, data_dir), train_cutoff, validate_cutoff, spec), f"{out}/rows", spec)
+        write_splits(labeled_splits(load_tables(spark, data_dir), train_cutoff, validate_cutoff, spec, strict_ages), f"{out}/rows", spec)
         split_counts(read_splits(spark, f"{out}/rows", spec), spec).coalesce(1).write.mode("overwrite").json(f"{out}/row_counts")
     return read_splits(spark, f"{out}/rows", spec).select(*columns)
 

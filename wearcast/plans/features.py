@@ -11,13 +11,14 @@ join on the machine key alone, so the feature rows themselves move once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wearcast.operators.events import with_component_ages
 from wearcast.operators.labels import label_with_failures
 from wearcast.operators.timeseries import (
+    FLEET_STEP,
     bucket_features,
     hourly_grid,
+    on_fleet_axis,
     with_trailing_error_counts,
     with_trailing_signal_stats,
 )
@@ -46,12 +47,14 @@ def assembled_features(
     maint: DataFrame,
     machines: DataFrame,
     spec: FleetSpec = DEFAULT_SPEC,
+    strict_ages: bool = False,
 ) -> DataFrame:
     """The 27-feature table, one row per complete telemetry bucket.
 
     Sensor features and error counts come from one hourly grid and one pass of
     trailing frames. Error counts are NULL for buckets without a full 24 h error
-    frame. Component ages are taken as of the bucket label T.
+    frame. Component ages are taken as of the bucket label T; with ``strict_ages``, a
+    replacement at T itself doesn't count, so a repair can't tell of the failure it mends.
     """
     grid = hourly_grid(telemetry, spec, errors)
     rolled = with_trailing_error_counts(with_trailing_signal_stats(grid, spec), spec)
@@ -59,7 +62,7 @@ def assembled_features(
     feats = feats.dropna(subset=spec.sensor_features).select(
         spec.key, spec.time, *spec.sensor_features, *spec.error_count_columns
     )
-    aged = with_component_ages(feats, maint, spec)
+    aged = with_component_ages(feats, maint, spec, strict_ages)
     return attach_machines(aged, machines, spec).select(*feature_columns(spec))
 
 
@@ -70,13 +73,14 @@ def labeled_features(
     machines: DataFrame,
     failures: DataFrame,
     spec: FleetSpec = DEFAULT_SPEC,
+    strict_ages: bool = False,
 ) -> DataFrame:
     """Assembled features with a ``failure`` label (see :func:`label_with_failures`)."""
-    feats = assembled_features(telemetry, errors, maint, machines, spec)
+    feats = assembled_features(telemetry, errors, maint, machines, spec, strict_ages)
     return label_with_failures(feats, failures, spec)
 
 
-def labeled_features_from(tables: dict[str, DataFrame], spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
+def labeled_features_from(tables: dict[str, DataFrame], spec: FleetSpec = DEFAULT_SPEC, strict_ages: bool = False) -> DataFrame:
     return labeled_features(
         tables["telemetry"],
         tables["errors"],
@@ -84,6 +88,7 @@ def labeled_features_from(tables: dict[str, DataFrame], spec: FleetSpec = DEFAUL
         tables["machines"],
         tables["failures"],
         spec,
+        strict_ages,
     )
 
 
@@ -93,5 +98,15 @@ def assembled_features_from(tables: dict[str, DataFrame], spec: FleetSpec = DEFA
     )
 
 
-def unlabeled_keys(df: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
-    return df.select(spec.key, spec.time, F.col(spec.label))
+def fleet_axis_features(telemetry: DataFrame, errors: DataFrame, spec: FleetSpec = DEFAULT_SPEC) -> DataFrame:
+    """Sensor features and error counts whose trailing frames span 24 hours of fleet operation.
+
+    For fleets that rest together: hours in which no machine has a reading don't count, so
+    frames reach back across them, while a machine that misses an hour of the others has no
+    24 h values until it has left the frame. One row per machine and bucket with all sensor
+    features; error counts are NULL without a full frame.
+    """
+    grid = on_fleet_axis(hourly_grid(telemetry, spec, errors))
+    rolled = with_trailing_error_counts(with_trailing_signal_stats(grid, spec, FLEET_STEP), spec, FLEET_STEP)
+    feats = bucket_features(rolled, spec, with_signals=True, with_errors=True)
+    return feats.dropna(subset=spec.sensor_features).select(spec.key, spec.time, *spec.sensor_features, *spec.error_count_columns)

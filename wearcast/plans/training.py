@@ -46,14 +46,14 @@ RETRAINING = {"current": ("2023-08-01 00:00:00", "2023-09-01 00:00:00"), "candid
 PROBA = [f"proba_{c}" for c in SPEC.classes]
 
 
-def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def split_features(spark: SparkSession, data_dir: str, strict_ages: bool = False) -> DataFrame:
     """Labeled features with their chronological split, as the feature job wrote them."""
-    return feature_job.feature_splits(spark, data_dir)
+    return feature_job.feature_splits(spark, data_dir, strict_ages=strict_ages)
 
 
-def _model_path(spark: SparkSession, data_dir: str, params: BoostParams) -> str:
+def _model_path(spark: SparkSession, data_dir: str, params: BoostParams, strict_ages: bool) -> str:
     made_from = feature_job.input_digest(spark, data_dir)
-    key = hashlib.sha1(f"{made_from}|{dataclasses.asdict(params)}".encode()).hexdigest()[:16]
+    key = hashlib.sha1(f"{made_from}|{dataclasses.asdict(params)}|{strict_ages}".encode()).hexdigest()[:16]
     return work_dir(spark, f"models/{key}")
 
 
@@ -72,14 +72,16 @@ def train_on_splits(split_rows: DataFrame, path: str, params: BoostParams = JOB_
     model.save(path)
 
 
-def trained_model(spark: SparkSession, data_dir: str, params: BoostParams = JOB_PARAMS) -> tuple[FailureModel, str]:
+def trained_model(
+    spark: SparkSession, data_dir: str, params: BoostParams = JOB_PARAMS, strict_ages: bool = False
+) -> tuple[FailureModel, str]:
     """The model trained on the train split of ``data_dir``; fitted once, then loaded."""
-    path = _model_path(spark, data_dir, params)
+    path = _model_path(spark, data_dir, params, strict_ages)
     try:
         return FailureModel.load(spark, path), path
     except AnalysisException:
         pass
-    train_on_splits(split_features(spark, data_dir), path, params)
+    train_on_splits(split_features(spark, data_dir, strict_ages), path, params)
     return FailureModel.load(spark, path), path
 
 
