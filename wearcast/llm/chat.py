@@ -30,6 +30,8 @@ TURN, TEXT, END = b"<|turn|>", b"<|text|>", b"<|end|>"
 _REST = r"(\||/?s>|/?INST\]|</?SYS>>)"
 _PLAIN = r"([<\[])(\\*)" + _REST
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _REST)
+#: Contents are copied in steps of so many bytes, as the indices of a step take eight times its size.
+STEP_BYTES = 1 << 20
 _TURN = re.compile(r"<\|turn\|>(.*?)<\|text\|>(.*?)<\|end\|>", re.DOTALL)
 
 
@@ -55,7 +57,24 @@ def _escaped(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _scatter(out: np.ndarray, at: np.ndarray, data: np.ndarray, ends: np.ndarray) -> None:
     """Copies the pieces of ``data`` that ``ends`` separates to the places ``at``."""
-    out[np.arange(len(data)) + np.repeat(at - ends[:-1], np.diff(ends))] = data
+    shifts = at - ends[:-1]
+    for low in range(0, len(data), STEP_BYTES):
+        high = min(low + STEP_BYTES, len(data))
+        a, b = np.searchsorted(ends, low, side="right") - 1, np.searchsorted(ends, high)
+        lengths = np.diff(np.clip(ends[a : b + 1], low, high))
+        out[np.arange(low, high) + np.repeat(shifts[a:b], lengths)] = data[low:high]
+
+
+def _characters_before(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each of the rising offsets the characters before it: all bytes but those that continue one."""
+    found, total = np.zeros(len(offsets), dtype=np.int64), 0
+    for low in range(0, len(data), STEP_BYTES):
+        seen = np.append(0, np.cumsum(data[low : low + STEP_BYTES].view(np.int8) >= -64))
+        a, b = np.searchsorted(offsets, low), np.searchsorted(offsets, low + STEP_BYTES)
+        found[a:b] = total + seen[offsets[a:b] - low]
+        total += seen[-1]
+    found[np.searchsorted(offsets, len(data)) :] = total
+    return found
 
 
 def assemble(roles: pa.Array, texts: pa.Array, first: np.ndarray, learned: tuple[str, ...]) -> dict[str, pa.Array]:
@@ -79,17 +98,17 @@ def assemble(roles: pa.Array, texts: pa.Array, first: np.ndarray, learned: tuple
     _scatter(out, at[:, 1], role_data, role_ends)
     _scatter(out, at[:, 3], text_data, text_ends)
 
-    characters = np.zeros(len(out) + 1, dtype=np.int64)
-    np.cumsum((out & 0xC0) != 0x80, out=characters[1:])
+    characters = _characters_before(out, offsets)
     borders = offsets[first * 5]
-    begins = np.repeat(characters[borders[:-1]], np.diff(first))
+    begins = np.repeat(characters[first[:-1] * 5], np.diff(first))
+    before = characters[:-1].reshape(turns, 5)
     masked = pc.is_in(roles.cast(pa.string()), pa.array(learned, pa.string())).to_numpy(zero_copy_only=False)
     spans = np.concatenate([[0], np.cumsum(masked)])[first].astype(np.int32)
     lists = lambda x: pa.ListArray.from_arrays(pa.array(spans), pa.array(x[masked]))
     return {
         "formatted": pa.LargeStringArray.from_buffers(len(first) - 1, pa.py_buffer(borders), pa.py_buffer(out)).cast(pa.string()),
-        "loss_starts": lists(characters[at[:, 3]] - begins),
-        "loss_ends": lists(characters[at[:, 4]] - begins),
+        "loss_starts": lists(before[:, 3] - begins),
+        "loss_ends": lists(before[:, 4] - begins),
     }
 
 
