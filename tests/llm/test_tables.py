@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
+import re
 from collections import Counter, defaultdict
+from urllib.parse import unquote_plus
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ def test_urls(spark):
         ("https://a.example.org/search?q=hentai+porn", "a.example.org", "/search", None, "block"),
         ("https://a.example.org/free#poker", "a.example.org", "/free", None, "block"),
         ("https://a.example.org/?q=essex", "a.example.org", "/", None, "allow"),
+        ("https://a.example.org/?q=x%20porn", "a.example.org", "/", None, "block"),
+        ("https://a.example.org/%70orn", "a.example.org", "/%70orn", None, "block"),
+        ("https://a.example.org/%zz%", "a.example.org", "/%zz%", None, "allow"),
+        ("https://a.example.org/" + "x/" * 200_000 + "porn", "a.example.org", "/" + "x/" * 200_000 + "porn", None, "block"),
         (None, "", "", None, "allow"),
         ("", "", "", None, "allow"),
     ]
@@ -38,6 +47,36 @@ def test_urls(spark):
     found = urls.judge_urls(pages, urls.UrlFilter(URL_RULES)).orderBy("page_id").collect()
     assert [tuple(r)[1:5] for r in found] == [r[1:] for r in rows]
     assert urls.judge_urls(pages.limit(0), urls.UrlFilter()).count() == 0
+    assert urls.judge_urls(pages, urls.UrlFilter(), keep=["page_id", "host"]).columns == ["page_id", "host", "path", *urls.VERDICT]
+
+
+def test_url_terms_from_a_table_equal_a_plain_search(spark):
+    terms = [("Glücksspiel", True), ("apuestas", False), ("apuestas", True), ("gratis", False), ("bono", None), ("", True), (None, True)]
+    table = spark.createDataFrame(terms, "term string, strict boolean")
+    found = urls.with_vocabulary(table)
+    assert (found.strict, found.soft) == (("apuestas", "glücksspiel"), ("bono", "gratis"))
+    with pytest.raises(ValueError):
+        urls.with_vocabulary(table, most=3)
+    parts = ["apuestas", "gratis", "bono", "bonobo", "Gl%C3%BCcksspiel", "-", "/", "1", "%20", "é", "_"]
+    rng = random.Random(5)
+    for _ in range(3000):
+        url = "".join(rng.choices(parts, k=rng.randint(0, 6)))
+        plain = unquote_plus(url).lower()
+        count = lambda words: sum(bool(re.search(rf"(?<![^\W_]){w}(?![^\W_])", plain)) for w in words)
+        assert found.terms_in(url) == (count(found.strict), count(found.soft)), url
+
+
+def test_long_chats_are_copied_in_steps(monkeypatch):
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("aé€😀", k=rng.choice([0, 0, 1, 7, 90]))) for _ in range(60)]
+    roles, first = ["user", "assistant"] * 30, np.array([0, 1, 7, 60])
+    whole = chat.assemble(pa.array(roles), pa.array(texts), first, ("assistant",))
+    monkeypatch.setattr(chat, "STEP_BYTES", 5)
+    assert chat.assemble(pa.array(roles), pa.array(texts), first, ("assistant",)) == whole
+    for i, (text, starts, ends) in enumerate(zip(*(whole[k].to_pylist() for k in ("formatted", "loss_starts", "loss_ends")), strict=True)):
+        mine = slice(first[i], first[i + 1])
+        assert chat.read_turns(text) == list(zip(roles[mine], texts[mine], strict=True))
+        assert [text[a:b] for a, b in zip(starts, ends, strict=True)] == [t for r, t in zip(roles[mine], texts[mine], strict=True) if r == "assistant"]
 
 
 # Made-up turns, some of them full of control strings.

@@ -198,8 +198,10 @@ def find_personal_data(documents: DataFrame, text: str = "text", keep: tuple[str
     """Adds spans (kind, start, end, by_pattern) to the columns ``keep``; places are characters, ends exclusive.
 
     Without ``model`` one is trained on ``documents``. Null and empty texts have no spans.
-    Repeated rows get the same spans. Whole texts are read, however long.
+    Repeated rows get the same spans. Whole texts are read, however long. A kept column named
+    ``spans`` gives way to the result.
     """
+    keep = tuple(c for c in keep if c != "spans")
     whole = F.coalesce(F.col(text).cast("string"), F.lit(""))
     model = model or learn_from(documents, whole)
     sent = documents.sparkSession.sparkContext.broadcast(model)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote_plus
 
 import ahocorasick
 import pandas as pd
@@ -29,6 +30,10 @@ SOFT_TERMS = (
 )
 
 
+#: What is found out about a url beside its host and path.
+VERDICT = ["rule", "verdict", "strict_terms", "soft_terms"]
+
+
 @dataclass(frozen=True)
 class Rule:
     """Fits ``host`` and all its subdomains if the url's path starts with ``path``."""
@@ -84,8 +89,8 @@ class UrlFilter:
         return best
 
     def terms_in(self, url: str) -> tuple[int, int]:
-        """Numbers of different strict and soft terms that stand between boundaries."""
-        url = url.lower()
+        """Numbers of different strict and soft terms that stand between boundaries, escaped characters decoded."""
+        url = unquote_plus(url).lower()
         automaton = self._automaton()
         if not len(automaton):
             return 0, 0
@@ -104,6 +109,21 @@ class UrlFilter:
         return rule and rule.name, rule.verdict if rule else "block" if rejected else "allow", strict, soft
 
 
+def with_vocabulary(terms: DataFrame, rules: Sequence[Rule] = (), soft_limit: int = 2, most: int = 1_000_000) -> UrlFilter:
+    """A filter whose terms come from a table: ``term``, and ``strict`` for those that reject alone.
+
+    So a vocabulary may cover any languages and be kept by others. A term that is listed as both
+    is strict; null and empty terms are left out. Every task holds the whole vocabulary, so a
+    table with over ``most`` different terms is refused.
+    """
+    found = terms.where("term <> ''").groupBy(F.lower("term").alias("term")).agg(F.coalesce(F.max("strict"), F.lit(False)).alias("strict"))
+    rows = found.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"the vocabulary has over {most} different terms")
+    of = lambda strict: tuple(sorted(r.term for r in rows if r.strict == strict))
+    return UrlFilter(rules, of(True), of(False), soft_limit)
+
+
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """What follows the first ``://``: the host (A-Z lower-cased), then the path.
 
@@ -120,18 +140,19 @@ def judge_urls(pages: DataFrame, url_filter: UrlFilter, url: str = "url", keep:
     """A row for each page: ``keep``, host, path, rule, verdict, strict_terms, soft_terms.
 
     verdict is ``allow`` or ``block``; rule is null where the terms decided. Repeated
-    pages get a row each. Terms are searched in the whole url as it is written, with its
-    query and fragment, and also if it has no ``://`` and so no host for the rules. A null
+    pages get a row each; a column of ``keep`` that has the name of a result gives way to it.
+    Terms are searched in the whole url with its query and fragment, percent escapes decoded,
+    and also if it has no ``://`` and so no host for the rules. A null
     or empty url is allowed. Rows are judged alone, so there is no shuffle, and no other column is read.
     """
     host, path = host_and_path(F.col(url))
-    keep = list(keep)
+    keep = [c for c in keep if c not in ("host", "path", *VERDICT)]
 
     @F.pandas_udf("rule string, verdict string, strict_terms int, soft_terms int")
     def judged(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for parts in batches:
             rows = [url_filter.judge(*page) for page in zip(*parts, strict=True)]
-            yield pd.DataFrame(rows, columns=["rule", "verdict", "strict_terms", "soft_terms"])
+            yield pd.DataFrame(rows, columns=VERDICT)
 
     parts = pages.select(*keep, F.coalesce(F.col(url), F.lit("")).alias("_url"), host.alias("host"), path.alias("path"))
     return parts.withColumn("_judged", judged("_url", "host", "path")).select(*keep, "host", "path", "_judged.*")
