@@ -145,6 +145,32 @@ def test_a_fit_that_goes_on_equals_one_made_at_once():
     assert all(np.array_equal(a, b) for a, b in zip(once.first(4).parts(), begun.parts(), strict=True))
 
 
+def test_leaves_of_many_rows_at_once_equal_a_walk_through_each_tree():
+    params = boosting.BoostParams(max_depth=4, step_size=0.3, min_instances_per_node=5)
+    x, label, weight = _made_up_rows(333, 4)
+    trees = boosting.grow_rounds(x, label, weight, 3, None, 5, params, 0)
+    feature, threshold, which = trees.questions
+    assert len(feature) < trees.feature.size
+    said = boosting.answers(x, feature, threshold)
+    found = boosting.leaf_numbers(said, which.reshape(-1, which.shape[-1]), len(x))
+    for tree, (features, thresholds) in enumerate(zip(trees.feature.reshape(-1, 15), trees.threshold.reshape(-1, 15), strict=True)):
+        for row, values in enumerate(x):
+            node = 0
+            while node < 15:
+                node = 2 * node + 1 + int(values[features[node]] > thresholds[node])
+            assert found[tree, row] == node - 15
+
+
+@pytest.mark.parametrize("columns", [[0, 1, 3], [0, 1, 2, 3]])
+def test_features_counted_in_pairs_give_the_same_sums(columns):
+    x, label, weight = _made_up_rows(2000, 5)
+    rows, columns = boosting._Rows(x, 8), np.array(columns)
+    chosen = np.flatnonzero(x[:, 0] < 0.7)
+    for some, group, groups in ((None, None, 1), (chosen, label[chosen], 3)):
+        one_by_one, in_pairs = (rows.histograms(columns, pairs, some, group, groups, x[:, 0], weight) for pairs in ([], rows.paired(columns)))
+        assert rows.paired(columns) and np.allclose(one_by_one, in_pairs, rtol=1e-12, atol=1e-9)
+
+
 def test_first_split_is_the_best_of_all_splits():
     """Tries every value of every feature by hand."""
     params = boosting.BoostParams(max_depth=1, feature_subset="all", max_bins=5000, min_instances_per_node=5, l2=2.0)
