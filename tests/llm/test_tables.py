@@ -176,6 +176,17 @@ def test_mix_meets_its_targets(spark):
     assert mixing.source_mix(documents.limit(0)).count() == 0
 
 
+def test_mix_has_a_training_order(spark):
+    # The second source gets all its weight late. Every fifth text is empty, and some rows come twice.
+    rows = [(i // 2 if i < 20 else i, "" if i % 5 == 0 and i >= 20 else "one two three", "ab"[i // 2 % 2], "en") for i in range(200)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    found = mixing.mix_sources(documents, schedules=lambda sources: [mixing.Schedule((0, 1), (2, 0)), mixing.Schedule((0, 1), (0, 2))]).collect()
+    assert len(found) == 200 and all(len(r["places"]) == r["copies"] for r in found)
+    placed = sorted((place, due) for r in found for place, due in zip(r["places"], r["positions"], strict=True))
+    assert [place for place, _ in placed] == list(range(1, len(placed) + 1))
+    assert [due for _, due in placed] == sorted(due for _, due in placed)
+
+
 def test_documents_come_when_their_schedule_asks_for_them(spark):
     rows = [(i, "w w", "en", "ab"[i % 2], 1) for i in range(4000)]
     plan = lambda sources: [mixing.Schedule((0, 0.5, 1), (1, 1, 0)), mixing.Schedule((0, 1), (0, 1.5))]
