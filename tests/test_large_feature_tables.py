@@ -26,6 +26,8 @@ def test_trailing_frames_equal_windows_across_batches(spark):
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert found == expected.sort(HOUR).collect()
+    composite = grid.withColumn(SPEC.key, F.struct(F.lit(5).alias("request_id"), SPEC.key))
+    assert [r[2:] for r in with_trailing_frames(composite).sort(HOUR).collect()] == [r[2:] for r in found]
     assert sum(r[f"{SPEC.signals[0]}_sd_24h"] is not None for r in found) > 100
 
 
