@@ -171,6 +171,14 @@ def test_features_counted_in_pairs_give_the_same_sums(columns):
         assert rows.paired(columns) and np.allclose(one_by_one, in_pairs, rtol=1e-12, atol=1e-9)
 
 
+def test_splits_are_the_same_in_any_order_of_rows():
+    params = boosting.BoostParams(max_depth=4, min_instances_per_node=5)
+    x, label, weight = _made_up_rows(5000, 6)
+    mixed = np.random.default_rng(7).permutation(len(x))
+    one, other = (boosting.grow_rounds(x[order], label[order], weight[order], 3, None, 1, params, 0) for order in (slice(None), mixed))
+    assert all(np.array_equal(getattr(one, part), getattr(other, part)) for part in ("feature", "threshold", "gain"))
+
+
 def test_first_split_is_the_best_of_all_splits():
     """Tries every value of every feature by hand."""
     params = boosting.BoostParams(max_depth=1, feature_subset="all", max_bins=5000, min_instances_per_node=5, l2=2.0)
