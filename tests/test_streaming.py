@@ -40,6 +40,20 @@ def land(spark, rows, schema, folder, parts):
             spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_state_has_few_parts_in_a_session_for_large_jobs(spark, tmp_path):
+    feed, usual = str(tmp_path / "feed"), spark.conf.get(live.PARTITIONS)
+    land(spark, readings(5), TELEMETRY_SCHEMA, feed, 1)
+    most = max(live.FEWEST_PARTS, live.PARTS_PER_CORE * spark.sparkContext.defaultParallelism)
+    try:
+        for name, wanted, parts in (("large", most + 20, most), ("small", 3, 3)):
+            spark.conf.set(live.PARTITIONS, wanted)
+            live.run_to_parquet(live.dedup_readings(live.read_feed(spark, feed, "telemetry")), str(tmp_path / name), str(tmp_path / f"{name}-ck"))
+            assert len([d for d in os.listdir(tmp_path / f"{name}-ck" / "state" / "0") if d.isdigit()]) == parts
+            assert spark.conf.get(live.PARTITIONS) == str(wanted)
+    finally:
+        spark.conf.set(live.PARTITIONS, usual)
+
+
 def test_dedup_stream_equals_batch_distinct_and_survives_restart(spark, tmp_path):
     rows = readings()
     feed, out, ck = str(tmp_path / "feed"), str(tmp_path / "out"), str(tmp_path / "ck")
